@@ -23,7 +23,7 @@ def parse_quote_date(col: Column | str) -> Column:
     two-digit years are rejected instead of being read leniently.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(QUOTE_DATE_PATTERN), F.try_to_date(c, F.lit(QUOTE_DATE_FORMAT)))
+    return F.when(c.rlike(QUOTE_DATE_PATTERN), F.try_to_date(c, QUOTE_DATE_FORMAT))
 
 
 def day_column_date(name: str) -> _dt.date | None:
