@@ -322,11 +322,11 @@ NATIONAL_DAILY_SQL = f"WITH {_NATIONAL_DAILY_CTE} SELECT * FROM national_daily"
 
 _GLOBAL_DAILY_CTE = f"""{_steps_sql('global_cases_lines', FIRST_DAY_WHOLE, 'gc')},
 {_steps_sql('global_deaths_lines', FIRST_DAY_WHOLE, 'gd')},
-wc AS (SELECT date, sum(total)::BIGINT AS sum_total_cases_global, sum(new)::BIGINT AS sum_new_cases_global
+glc AS (SELECT date, sum(total)::BIGINT AS sum_total_cases_global, sum(new)::BIGINT AS sum_new_cases_global
        FROM gc GROUP BY date),
-wd AS (SELECT date, sum(total)::BIGINT AS sum_total_death_global, sum(new)::BIGINT AS sum_new_deaths_global
+gld AS (SELECT date, sum(total)::BIGINT AS sum_total_death_global, sum(new)::BIGINT AS sum_new_deaths_global
        FROM gd GROUP BY date),
-global_daily AS (SELECT * FROM wc JOIN wd USING (date))"""
+global_daily AS (SELECT * FROM glc JOIN gld USING (date))"""
 
 GLOBAL_DAILY_SQL = f"WITH {_GLOBAL_DAILY_CTE} SELECT * FROM global_daily"
 
