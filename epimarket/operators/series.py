@@ -76,8 +76,9 @@ def line_steps(df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def null_day_count(days) -> Column:
-    """Number of day columns holding null on this row."""
-    return F.expr(" + ".join(f"CAST(`{c}` IS NULL AS INT)" for _, c in days))
+    """Number of day columns holding null on this row (one flat array expression)."""
+    return F.expr("size(filter(array(" + ", ".join(f"CAST(`{c}` AS BIGINT)" for _, c in days)
+                  + "), x -> x IS NULL))")
 
 
 def fall_count(days) -> Column:
