@@ -242,7 +242,7 @@ variants AS (
   GROUP BY symbol, date),
 resolved_vol AS (
   SELECT q.symbol, q.date, v.n,
-         (SELECT bool_or(regexp_full_match(r.volume, {_DECIMAL})) FROM raw r
+         (SELECT bool_or(coalesce(regexp_full_match(r.volume, {_DECIMAL}), false)) FROM raw r
           WHERE r.symbol = q.symbol AND r.date = q.date
             AND {_num('r.close_last')} IS NOT DISTINCT FROM q.close
             AND {_num('r.open')} IS NOT DISTINCT FROM q.open
