@@ -46,7 +46,9 @@ def line_increments(lines: DataFrame, keep: list[str],
     ``change`` is the signed difference (0 on the first day); ``fell`` marks
     a total below the latest earlier non-null total.
     """
-    distinct = distinct_lines(lines.select(*_identity_columns(lines, keep)))
+    identity = _identity_columns(lines, keep)
+    key = ["uid"] if "uid" in identity else None
+    distinct = distinct_lines(lines.select(*identity), key)
     return (line_steps(distinct, keep)
             .withColumn("new", increment(first_day))
             .withColumn("change", signed_change())
@@ -120,7 +122,7 @@ def line_problems(lines: DataFrame, file_label: str) -> DataFrame:
     days = count_day_columns(lines)
     day_names = [c for _, c in days]
     copies = lines.groupBy("uid").agg(F.count(F.lit(1)).cast("int").alias("copies"))
-    shape = (distinct_lines(lines.select("uid", *day_names))
+    shape = (distinct_lines(lines.select("uid", *day_names), ["uid"])
              .select("uid", null_day_count(days).cast("int").alias("null_days"),
                      fall_count(days).cast("int").alias("falls")))
     return (copies.join(shape, "uid")

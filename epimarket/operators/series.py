@@ -122,11 +122,15 @@ def fell() -> Column:
     return F.coalesce(F.col("total") < F.col("prev"), F.lit(False))
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop exact repeated lines, keeping one copy of each.
 
-    Re-delivered lines are byte-for-byte copies, so the whole row is the key.
-    The hash aggregate runs a partial pass per input partition before the
-    shuffle, so only one copy per partition travels.
+    Re-delivered lines are byte-for-byte copies, so the whole row is
+    compared. Rows are first hash-partitioned on ``key`` (a line id whose
+    copies are equal, or the whole row) into the session's shuffle partition
+    count; the de-duplicating aggregate reuses that partitioning, so this is
+    the only exchange. The explicit count keeps the CPU-heavy per-line work
+    that follows spread over all partitions instead of being merged by size.
     """
-    return df.dropDuplicates()
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *(key or df.columns)).dropDuplicates()

@@ -37,7 +37,8 @@ def unpivot_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = T.read_table(spark, root, T.US_CASE_LINES)
     days = [c for _, c in count_day_columns(lines)]
-    return unpivot_days(distinct_lines(lines.select("uid", *days)), ["uid"], include_nulls=True)
+    return unpivot_days(distinct_lines(lines.select("uid", *days), ["uid"]), ["uid"],
+                        include_nulls=True)
 
 
 def _uid_steps(spark: SparkSession, root: str, table: str, first_day: str) -> DataFrame:
