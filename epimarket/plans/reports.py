@@ -235,6 +235,25 @@ def cross_filter_days(spark: SparkSession, root: str) -> DataFrame:
     return cross_filter(daily, selection, ["week"]).drop("week")
 
 
+def price_case_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument: correlation of its weekly rebased close with weekly new US cases.
+
+    Built on the full weekly comparison (every instrument, Sunday weeks, days
+    of the national calendar). ``weeks`` counts the weeks with a value on
+    both sides; ``correlation`` is Pearson's r over them, null when either
+    side is constant or fewer than two weeks exist.
+    """
+    weekly = all_instruments_weekly_vs_cases(spark, root).where(
+        F.col("close_percentage").isNotNull() & F.col("sum_new_cases_us").isNotNull())
+    return (weekly.groupBy("asset_class", "symbol")
+            .agg(F.count(F.lit(1)).alias("weeks"),
+                 F.corr("close_percentage", F.col("sum_new_cases_us").cast("double"))
+                  .alias("correlation"))
+            .select("asset_class", "symbol", "weeks",
+                    F.when(F.isnan("correlation"), None).otherwise(F.col("correlation"))
+                     .alias("correlation")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -342,3 +361,10 @@ report_weeks AS (SELECT DISTINCT wc.week, wc.cases FROM wc
 weeks AS (SELECT week FROM report_weeks WHERE cases > (SELECT avg(cases) FROM report_weeks)),
 coin AS ({_COIN_DAILY} AND p.symbol = (SELECT min(symbol) FROM instruments WHERE asset_class = 'crypto'))
 SELECT * FROM coin WHERE date - CAST(dayofweek(date) AS INTEGER) IN (SELECT week FROM weeks)"""
+
+PRICE_CASE_CORRELATION_SQL = f"""WITH w AS ({ALL_INSTRUMENTS_WEEKLY_VS_CASES_SQL})
+SELECT asset_class, symbol, count(*)::BIGINT AS weeks,
+       CASE WHEN isnan(corr(close_percentage, sum_new_cases_us::DOUBLE)) THEN NULL
+            ELSE corr(close_percentage, sum_new_cases_us::DOUBLE) END AS correlation
+FROM w WHERE close_percentage IS NOT NULL AND sum_new_cases_us IS NOT NULL
+GROUP BY asset_class, symbol"""
