@@ -72,6 +72,12 @@ class Job:
         self._persisted.append(df)
         return df
 
+    def use(self, **frames: DataFrame) -> "Job":
+        """Serve some intermediates from given frames (stored tables, say) instead of building them."""
+        for name, df in frames.items():
+            self.__dict__[name] = df
+        return self
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

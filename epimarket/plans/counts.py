@@ -8,6 +8,7 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,21 +122,34 @@ COUNT_TABLE_NAMES = {
 }
 
 
+def _in_parallel(tasks) -> list:
+    """Run independent Spark actions from a few threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def write_count_tables(job: Job) -> dict[str, DataFrame]:
+    """Build and store the five keyed count tables; return them read back, by series."""
+    def one(series, table, level, first_day):
+        keys = ["date", "city", "province"] if level == "us" else ["date", "country"]
+        rows = C.stacked_counts(series, job.table(table), level, first_day)
+        path = job.path("tables", COUNT_TABLE_NAMES[series])
+        store.overwrite_table(rows, path, sort_by=keys)
+        return series, store.scan_table(job.spark, path)
+    return dict(_in_parallel([lambda spec=spec: one(*spec) for spec in C.COUNT_SERIES]))
+
+
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Build and store all five count tables in one job; return their rows stacked.
 
     Each series is written as its own keyed table (replacing it) and the
     stored tables are read back and stacked in one layout.
     """
-    job = Job(spark, root)
-    stacked = []
-    for series, table, level, first_day in C.COUNT_SERIES:
-        rows = C.stacked_counts(series, job.table(table), level, first_day)
-        keys = ["date", "city", "province"] if level == "us" else ["date", "country"]
-        stored = _store_and_read(job, rows, COUNT_TABLE_NAMES[series], keys)
-        stacked.append(stored.select("series", "date", "city", "province", "country",
-                                     "total", "new"))
-    return reduce(DataFrame.unionByName, stacked)
+    stored = write_count_tables(Job(spark, root))
+    return reduce(DataFrame.unionByName,
+                  [stored[series].select("series", "date", "city", "province", "country",
+                                         "total", "new")
+                   for series, *_ in C.COUNT_SERIES])
 
 
 # ---------------------------------------------------------------------------

@@ -1,20 +1,24 @@
 """The end-to-end run: ingest counts and quotes, build and export features, train models.
 
-All stages run in one session and share the per-line count work and the
-resolved quotes, which are persisted for the length of the run. Every
+All stages run in one session. Each stage reads what the previous stage
+stored, not the raw inputs again: the daily sums and features come from the
+five keyed count tables (sums of sums), the training set from the stored
+quote and feature tables. Stored tables cut the lineage, so a lost executor
+never forces the per-line work on the raw files to run again, and every
 stage replaces what it writes, so a rerun after a stop leaves the same
-tables, exports and models; saved models of unchanged data are reused.
+tables, exports and models (saved models of unchanged data are reused).
+Independent writes of one stage run concurrently.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimarket.operators import counts as C
+from epimarket.operators import daily as D
 from epimarket.operators import quotes as Q
 from epimarket.plans import models
 from epimarket.plans.context import Job
-from epimarket.plans.counts import COUNT_TABLE_NAMES
+from epimarket.plans.counts import write_count_tables
 from epimarket.plans.exports import export_all
 from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_TABLE, export_instrument_series
 from epimarket.sources import store
@@ -22,29 +26,40 @@ from epimarket.sources import store
 ASSET_CLASSES = ("stocks", "crypto", "forex", "commodities")
 
 
+def daily_tables_from_counts(job: Job, stored: dict[str, DataFrame]) -> Job:
+    """Point the job's daily tables at sums of the stored count tables."""
+    state = D.state_daily(stored["cases_us"], stored["deaths_us"])
+    national = D.national_daily(stored["cases_us"], stored["deaths_us"])
+    world = D.global_daily(stored["cases_global"], stored["deaths_global"])
+    recovered = D.recovered_daily(stored["recovered_global"])
+    features = D.daily_features(D.states_to_national(state), world, recovered)
+    return job.use(state_daily=state, national_daily=national, global_daily=world,
+                   recovered_daily=recovered, features=features)
+
+
 def run_all(spark: SparkSession, root: str) -> DataFrame:
     """Run every stage in order and return the per-instrument model scores."""
     job = Job(spark, root, reuse=True)
     try:
         # 1. The five keyed count tables.
-        for series, table, level, first_day in C.COUNT_SERIES:
-            keys = ["date", "city", "province"] if level == "us" else ["date", "country"]
-            rows = C.stacked_counts(series, job.table(table), level, first_day)
-            store.overwrite_table(rows, job.path("tables", COUNT_TABLE_NAMES[series]),
-                                  sort_by=keys)
+        stored = write_count_tables(job)
         # 2. The quote table, one asset class at a time, and the quarantine.
         store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments),
                               job.path("tables", QUARANTINE_TABLE))
+        quote_path = job.path("tables", QUOTE_TABLE)
         for asset_class in ASSET_CLASSES:
-            store.overwrite_partitions(job.class_quotes(asset_class),
-                                       job.path("tables", QUOTE_TABLE), ["asset_class"],
-                                       sort_by=["symbol", "date"])
-        # 3. Daily sums exports and the feature table.
+            store.overwrite_partitions(job.class_quotes(asset_class), quote_path,
+                                       ["asset_class"], sort_by=["symbol", "date"])
+        # 3. Daily sums exports and the feature table, from the stored count tables.
+        daily_tables_from_counts(job, stored)
         export_all(job)
-        job.features.write.mode("overwrite").parquet(job.path("tables", "daily_features"))
+        features_path = job.path("tables", "daily_features")
+        job.features.write.mode("overwrite").parquet(features_path)
         # 4. One close series folder per instrument.
         export_instrument_series(spark, root)
-        # 5. One model per instrument, fitted once on the shared training set.
+        # 5. One model per instrument, on the stored quote and feature tables.
+        job.use(quotes=store.scan_table(spark, quote_path).select(*Q.QUOTE_COLUMNS),
+                features=spark.read.parquet(features_path))
         run = models.ModelRun(job)
         run.fit()
         scores_path = job.path("tables", "model_scores")
