@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -90,14 +91,6 @@ def linear_pipeline() -> Pipeline:
                                              **LINEAR_PARAMS)])
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """Content hash of the split training set (order independent)."""
-    cols = ["asset_class", "symbol", "date", "close", "is_train", *FEATURES]
-    row = rows.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']:x}-{abs(int(row['h'] or 0)) % (1 << 64):016x}"
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -129,18 +122,31 @@ class ModelRun:
         rows = training_rows(job.quotes, job.features)
         if asset_class is not None:
             rows = rows.where(F.col("asset_class") == asset_class)
-        self.rows = job.keep(rows.withColumn("is_train", split_flag()))
-        self.sides = job.keep(
-            self.rows.groupBy("asset_class", "market", "symbol")
-            .agg(F.sum(F.col("is_train").cast("long")).alias("train_rows"),
-                 F.sum((~F.col("is_train")).cast("long")).alias("validate_rows")))
-        # One small row per instrument with rows on both sides (bounded by the manifest).
-        self.instruments = [r.asDict() for r in self.sides.where(
-            (F.col("train_rows") > 0) & (F.col("validate_rows") > 0)).collect()]
-        self.run_root = job.path("models", kind, _fingerprint(self.rows))
+        self.rows = rows.withColumn("is_train", split_flag()).persist(StorageLevel.MEMORY_AND_DISK)
+        content = F.xxhash64("asset_class", "symbol", "date", "close", "is_train", *FEATURES)
+        # One small row per instrument (bounded by the manifest): row counts per
+        # side and a content hash, which together fingerprint the training set.
+        sides = [r.asDict() for r in self.rows.groupBy("asset_class", "market", "symbol").agg(
+            F.sum(F.col("is_train").cast("long")).alias("train_rows"),
+            F.sum((~F.col("is_train")).cast("long")).alias("validate_rows"),
+            F.sum(content.cast("decimal(38,0)")).alias("content")).collect()]
+        self.sides = self.spark.createDataFrame(
+            [(r["asset_class"], r["market"], r["symbol"], r["train_rows"], r["validate_rows"])
+             for r in sides],
+            "asset_class string, market string, symbol string, train_rows long, validate_rows long")
+        self.instruments = [{k: r[k] for k in ("asset_class", "market", "symbol")}
+                            for r in sides if r["train_rows"] > 0 and r["validate_rows"] > 0]
+        total = sum(int(r["content"]) for r in sides)
+        n = sum(r["train_rows"] + r["validate_rows"] for r in sides)
+        fingerprint = f"{n:x}-{abs(total) % (1 << 64):016x}"
+        self.run_root = job.path("models", kind, fingerprint)
         self.models_root = os.path.join(self.run_root, "saved")
         self.predictions_root = os.path.join(self.run_root, "validation")
 
+    def close(self) -> None:
+        """Release the cached training rows."""
+        self.rows.unpersist()
+
     def _symbol_rows(self, inst: dict) -> DataFrame:
         # One instrument has at most one row per count day, so a single
         # partition holds it and each boosting pass is one small task.
@@ -203,15 +209,14 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def _run(spark: SparkSession, root: str, asset_class: str | None, kind: str,
          result: str) -> DataFrame:
-    job = Job(spark, root, reuse=True)
+    run = ModelRun(Job(spark, root), asset_class, kind)
     try:
-        run = ModelRun(job, asset_class, kind)
         run.fit()
         out = run.scores() if result == "scores" else run.predictions()
         name = f"{result}-{asset_class or 'all'}"
         return _stored(out, os.path.join(run.run_root, name))
     finally:
-        job.release()
+        run.close()
 
 
 def train_price_models(spark: SparkSession, root: str, asset_class: str | None = None) -> DataFrame:
@@ -262,8 +267,8 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     predictions are written to their own folder by its own job.
     """
     job = Job(spark, root, reuse=True)
+    run = ModelRun(job)
     try:
-        run = ModelRun(job)
         run.fit()
         features = job.features
         out_root = os.path.join(run.run_root, "feature_days")
@@ -282,6 +287,7 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
             list(pool.map(predict, run.instruments))
         return spark.read.schema(schema).parquet(os.path.join(out_root, "*", "*"))
     finally:
+        run.close()
         job.release()
 
 

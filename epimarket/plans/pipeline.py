@@ -61,9 +61,12 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
         job.use(quotes=store.scan_table(spark, quote_path).select(*Q.QUOTE_COLUMNS),
                 features=spark.read.parquet(features_path))
         run = models.ModelRun(job)
-        run.fit()
-        scores_path = job.path("tables", "model_scores")
-        run.scores().write.mode("overwrite").parquet(scores_path)
+        try:
+            run.fit()
+            scores_path = job.path("tables", "model_scores")
+            run.scores().write.mode("overwrite").parquet(scores_path)
+        finally:
+            run.close()
     finally:
         job.release()
     return spark.read.parquet(scores_path).select(*models.SCORE_COLUMNS)

@@ -29,9 +29,6 @@ class _FakeJob:
     def __init__(self, spark, quotes, features, out):
         self.spark, self.quotes, self.features, self._out = spark, quotes, features, out
 
-    def keep(self, df):
-        return df.cache()
-
     def path(self, *parts):
         import os
         return os.path.join(self._out, *parts)
