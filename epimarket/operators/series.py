@@ -126,11 +126,10 @@ def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop exact repeated lines, keeping one copy of each.
 
     Re-delivered lines are byte-for-byte copies, so the whole row is
-    compared. Rows are first hash-partitioned on ``key`` (a line id whose
-    copies are equal, or the whole row) into the session's shuffle partition
-    count; the de-duplicating aggregate reuses that partitioning, so this is
-    the only exchange. The explicit count keeps the CPU-heavy per-line work
-    that follows spread over all partitions instead of being merged by size.
+    compared (``key`` names a line id whose copies are equal; it is kept for
+    callers and documentation, the comparison still covers every column).
+    The de-duplicating hash aggregate runs a partial pass in every input
+    partition before its shuffle, so even a line delivered very many times
+    sends at most one copy per input partition to a reducer.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *(key or df.columns)).dropDuplicates()
+    return df.dropDuplicates()
