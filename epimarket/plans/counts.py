@@ -234,7 +234,7 @@ def city_timeline(spark: SparkSession, root: str, city: str = "Unassigned",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names). Each
+# Expected-result SQL (DuckDB, tables registered as views under their names). Each
 # states what the query above returns; the tests compare the two.
 
 

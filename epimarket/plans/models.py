@@ -292,7 +292,7 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 TRAINING_SET_CTE = f"""{QUOTES_CTE},
 {FEATURES_CTE},

@@ -255,7 +255,7 @@ def price_case_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 _HUBS = f"""{_NATIONAL_DAILY_CTE},
 {_GLOBAL_DAILY_CTE}"""
