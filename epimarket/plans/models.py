@@ -28,6 +28,7 @@ from epimarket.operators.daily import FEATURES
 from epimarket.plans.context import Job
 from epimarket.plans.counts import FEATURES_CTE
 from epimarket.plans.quotes import QUOTES_CTE
+from epimarket.sources.store import path_exists
 
 # Boosted-tree settings of the price models: 20 trees of depth 5, 32 bins,
 # squared loss, step 0.1.
@@ -91,12 +92,6 @@ def linear_pipeline() -> Pipeline:
                                              **LINEAR_PARAMS)])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def model_path(models_root: str, asset_class: str, market: str | None, symbol: str) -> str:
     """Where an instrument's model is saved: class, market (commodities), symbol."""
     parts = [asset_class] + ([market] if asset_class == "commodities" and market else []) + [symbol]
@@ -160,7 +155,7 @@ class ModelRun:
     def _fit_one(self, inst: dict) -> dict:
         path = self.model_path(inst)
         rows = self._symbol_rows(inst)
-        if self.kind == "gbt" and _path_exists(self.spark, os.path.join(path, "metadata")):
+        if self.kind == "gbt" and path_exists(self.spark, os.path.join(path, "metadata")):
             model = PipelineModel.load(path)
         else:
             pipeline = gbt_pipeline() if self.kind == "gbt" else linear_pipeline()

@@ -22,6 +22,8 @@ from epimarket.sources import store
 COUNT_PERIOD = ("2020-01-22", "2021-11-21")
 
 QUOTE_TABLE = "quotes"
+QUOTE_SCHEMA = ("asset_class string, market string, symbol string, date date, open double, "
+                "high double, low double, close double, volume double")
 QUARANTINE_TABLE = "quote_quarantine"
 
 
@@ -62,7 +64,7 @@ def ingest_class(spark: SparkSession, root: str, asset_class: str) -> DataFrame:
     rows = Q.resolved_quotes(job.quote_lines, manifest)
     path = job.path("tables", QUOTE_TABLE)
     store.overwrite_partitions(rows, path, ["asset_class"], sort_by=["symbol", "date"])
-    return (store.scan_table(spark, path)
+    return (store.scan_table(spark, path, schema=QUOTE_SCHEMA)
             .where(F.col("asset_class") == asset_class).select(*Q.QUOTE_COLUMNS))
 
 

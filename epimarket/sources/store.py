@@ -44,9 +44,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
        .partitionBy(*partition_by).save(path))
 
 
-def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table."""
-    return spark.read.format(fmt).load(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
+               schema: str | T.StructType | None = None) -> DataFrame:
+    """Read a stored table; with ``schema``, a table not written yet reads as empty."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from epimarket.sources.store import path_exists
+
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
                 files_per_batch: int = 1) -> DataFrame:
@@ -46,10 +48,7 @@ class BatchLog:
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         """All logged rows with their ``batch_id``; empty when nothing was logged yet."""
         struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        if not path_exists(spark, self.root):
             return spark.createDataFrame([], struct.add("batch_id", "long"))
         return (spark.read.schema(struct.add("batch_id", "long"))
                 .option("basePath", self.root).parquet(os.path.join(self.root, "batch_id=*")))

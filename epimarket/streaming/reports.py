@@ -18,6 +18,7 @@ from epimarket.operators.rebase import percent_from_baseline
 from epimarket.plans.context import Job
 from epimarket.plans.reports import weekly_against_counts
 from epimarket.sources import tables as T
+from epimarket.sources.store import path_exists
 from epimarket.streaming.common import run_until_caught_up
 from epimarket.streaming.quotes import QuoteStream, quote_line_stream
 
@@ -49,4 +50,6 @@ def stream_weekly_stock_report(spark: SparkSession, root: str, folder: str | Non
     writer = quote_line_stream(job, folder, file_glob).writeStream.foreachBatch(on_batch)
     run_until_caught_up(writer, os.path.join(job.path("streams", "stock_report"), "checkpoint"))
     schema = "week date, close_percentage double, sum_new_cases_us bigint, symbol string"
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], schema).select(*REPORT_COLUMNS)
     return spark.read.schema(schema).parquet(report_path).select(*REPORT_COLUMNS)
