@@ -40,9 +40,14 @@ LINEAR_PARAMS = {"maxIter": 20, "regParam": 0.2, "elasticNetParam": 0.9}
 # Rows whose hash of '42|symbol|date' sorts before 'c' train the model (about 75%).
 SPLIT_SALT = "42"
 SPLIT_CUTOFF = "c"
-# Concurrent model fits; each fit is a chain of small Spark jobs.
+# Concurrent model fits (each fit is a chain of small Spark jobs); the session
+# setting epimarket.models.parallelism overrides it.
 MAX_PARALLEL_FITS = 8
 
+
+def _parallel_fits(spark: SparkSession) -> int:
+    return int(spark.conf.get("epimarket.models.parallelism", str(MAX_PARALLEL_FITS)))
+
 SCORE_COLUMNS = ["asset_class", "symbol", "train_rows", "validate_rows", "r2", "rmse"]
 
 
@@ -172,7 +177,7 @@ class ModelRun:
         """Fit (or load) every instrument's model and write its validation predictions."""
         if not self.instruments:
             return []
-        workers = min(MAX_PARALLEL_FITS, len(self.instruments))
+        workers = min(_parallel_fits(self.spark), len(self.instruments))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             return list(pool.map(self._fit_one, self.instruments))
 
@@ -278,7 +283,7 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
         schema = "symbol string, date date, prediction double"
         if not run.instruments:
             return spark.createDataFrame([], schema)
-        with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, len(run.instruments))) as pool:
+        with ThreadPoolExecutor(max_workers=min(_parallel_fits(spark), len(run.instruments))) as pool:
             list(pool.map(predict, run.instruments))
         return spark.read.schema(schema).parquet(os.path.join(out_root, "*", "*"))
     finally:

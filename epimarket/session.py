@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (coalescing of
 # small shuffle partitions and splitting of skewed join partitions), Arrow for
-# pandas transfer, and no web UI.
+# pandas transfer, streaming state kept in RocksDB (spills to local disk and
+# checkpoints incrementally instead of living on the JVM heap), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
