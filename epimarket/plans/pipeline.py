@@ -20,7 +20,7 @@ from epimarket.plans import models
 from epimarket.plans.context import Job
 from epimarket.plans.counts import write_count_tables
 from epimarket.plans.exports import export_all
-from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_TABLE, export_instrument_series
+from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_TABLE, write_instrument_series
 from epimarket.sources import store
 
 ASSET_CLASSES = ("stocks", "crypto", "forex", "commodities")
@@ -55,11 +55,11 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
         export_all(job)
         features_path = job.path("tables", "daily_features")
         job.features.write.mode("overwrite").parquet(features_path)
-        # 4. One close series folder per instrument.
-        export_instrument_series(spark, root)
-        # 5. One model per instrument, on the stored quote and feature tables.
+        # 4. One close series folder per instrument, from the stored quote table.
         job.use(quotes=store.scan_table(spark, quote_path).select(*Q.QUOTE_COLUMNS),
                 features=spark.read.parquet(features_path))
+        write_instrument_series(spark, job.quotes, job.path("exports", "instruments"))
+        # 5. One model per instrument, on the stored quote and feature tables.
         run = models.ModelRun(job)
         try:
             run.fit()

@@ -132,30 +132,26 @@ def quotes_in_period(spark: SparkSession, root: str, asset_class: str = "commodi
             .select("symbol", "date", "open", "high", "low", "close", "volume"))
 
 
-def export_instrument_series(spark: SparkSession, root: str) -> DataFrame:
-    """Write one headed CSV folder of daily close per instrument; return rows per instrument.
+def write_instrument_series(spark: SparkSession, quotes: DataFrame, path: str) -> DataFrame:
+    """Write one headed CSV folder of daily close per instrument under ``path``.
 
     Folders nest as ``asset_class=C/instrument=S`` and, for commodities,
-    ``asset_class=commodities/market_group=M/instrument=S`` under one export
-    root. The first write replaces the whole root; the commodity write then
-    adds its own partitions. Row counts are read back from the written files.
+    ``asset_class=commodities/market_group=M/instrument=S``. The first write
+    replaces the whole root; the commodity write then adds its own
+    partitions. Returns rows per instrument, counted from the written files.
     """
-    job = Job(spark, root)
-    series = job.quotes.select("asset_class", "market", "symbol", "date", "close",
-                               F.col("symbol").alias("instrument"),
-                               F.col("market").alias("market_group"))
-    path = job.path("exports", "instruments")
+    series = quotes.select("asset_class", "market", "symbol", "date", "close",
+                           F.col("symbol").alias("instrument"),
+                           F.col("market").alias("market_group"))
     is_commodity = F.col("asset_class") == "commodities"
-    (series.where(~is_commodity).drop("market_group")
-           .select("date", "symbol", "market", "close", "asset_class", "instrument")
-           .write.mode("overwrite").option("header", "true")
-           .partitionBy("asset_class", "instrument").csv(path))
-    (series.where(is_commodity)
-           .select("date", "symbol", "market", "close", "asset_class", "market_group", "instrument")
-           .write.mode("overwrite").option("header", "true")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("asset_class", "market_group", "instrument").csv(path))
-    files = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
+    store.export_csv(series.where(~is_commodity)
+                     .select("date", "symbol", "market", "close", "asset_class", "instrument"),
+                     path, ["asset_class", "instrument"])
+    store.export_csv(series.where(is_commodity)
+                     .select("date", "symbol", "market", "close", "asset_class", "market_group",
+                             "instrument"),
+                     path, ["asset_class", "market_group", "instrument"], dynamic=True)
+    files = (spark.read.options(**store.CSV_OPTIONS).option("recursiveFileLookup", "true")
              .schema("date string, symbol string, market string, close string").csv(path)
              .select(F.col("_metadata.file_path").alias("file")))
     folder = r"asset_class=([^/]*)/(?:market_group=([^/]*)/)?instrument=([^/]*)/"
@@ -168,6 +164,12 @@ def export_instrument_series(spark: SparkSession, root: str) -> DataFrame:
                     F.expr("url_decode(symbol)").alias("symbol"), "rows"))
 
 
+def export_instrument_series(spark: SparkSession, root: str) -> DataFrame:
+    """Write one headed CSV folder of daily close per instrument; return rows per instrument."""
+    job = Job(spark, root)
+    return write_instrument_series(spark, job.quotes, job.path("exports", "instruments"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables registered as views under their names).
 

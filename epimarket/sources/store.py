@@ -7,10 +7,8 @@ after a stop leaves the same table as an uninterrupted run.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -62,40 +60,31 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV, replacing the folder.
-
-    Empty strings are written quoted so that they read back as empty
-    strings, not nulls.
-    """
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("emptyValue", '""')
-       .csv(path))
+# CSV text options for exports: a header line, spaces kept as they are, ISO
+# dates, nulls as backslash-N so that a quoted empty field always reads back
+# as the empty string.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "nullValue": "\\N",
+}
+
+
+def export_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
+               dynamic: bool = False) -> None:
+    """Write ``df`` as headed CSV, replacing the folder (or, with ``dynamic``,
+    only the ``partition_by`` folders it has rows for)."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def scan_report_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a headed CSV export back with a declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", "true")
-            .option("mode", "FAILFAST")
-            .csv(path))
-
-
-def export_partitioned_csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write headed CSV nested by ``partition_by`` (one folder per value), replacing it."""
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("emptyValue", '""')
-       .partitionBy(*partition_by)
-       .csv(path))
-
-
-def count_rows(df: DataFrame, label: str) -> DataFrame:
-    """A one-row frame (export, rows) with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("export"), "rows")
-
-
-def join_path(*parts: str) -> str:
-    """Join path parts, keeping a URI scheme intact."""
-    return os.path.join(*parts)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("mode", "FAILFAST").csv(path))
