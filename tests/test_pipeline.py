@@ -26,5 +26,16 @@ def test_run_all_and_rerun(spark, data_dir, scratch):
         assert os.listdir(Job(spark, root).path("models", "gbt")) == saved
         for table in ("covid19_cases_us", "covid19_recovered_cases_global", "quotes", "daily_features"):
             assert os.path.isdir(Job(spark, root).path("tables", table))
+        # predictions: reloaded models agree with the held-out predictions, which give the rmse
+        held_out = {(r.symbol, r.date): r for r in models.predict_close(spark, root).collect()}
+        every_day = {(r.symbol, r.date): r.prediction
+                     for r in models.predict_with_saved_models(spark, root).collect()}
+        assert held_out and all(abs(every_day[k] - r.prediction) < 1e-9 for k, r in held_out.items())
+        for asset_class, symbol, _, validate_rows, _, rmse in first:
+            errs = [(r.prediction - r.close) ** 2 for (s, _), r in held_out.items() if s == symbol]
+            assert len(errs) == validate_rows
+            assert abs((sum(errs) / len(errs)) ** 0.5 - rmse) < 1e-6
+        preview = [(r.symbol, r.date) for r in models.preview_predictions(spark, root).collect()]
+        assert preview == sorted(held_out)[:100]
     finally:
         spark.conf.unset("epimarket.output.dir")
