@@ -122,14 +122,12 @@ def fell() -> Column:
     return F.coalesce(F.col("total") < F.col("prev"), F.lit(False))
 
 
-def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_lines(df: DataFrame) -> DataFrame:
     """Drop exact repeated lines, keeping one copy of each.
 
     Re-delivered lines are byte-for-byte copies, so the whole row is
-    compared (``key`` names a line id whose copies are equal; it is kept for
-    callers and documentation, the comparison still covers every column).
-    The de-duplicating hash aggregate runs a partial pass in every input
-    partition before its shuffle, so even a line delivered very many times
-    sends at most one copy per input partition to a reducer.
+    compared. The de-duplicating hash aggregate runs a partial pass in every
+    input partition before its shuffle, so even a line delivered very many
+    times sends at most one copy per input partition to a reducer.
     """
     return df.dropDuplicates()
