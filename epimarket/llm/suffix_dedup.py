@@ -165,21 +165,23 @@ def repeated_ranges(docs: DataFrame, length: int = 100, block_bytes: int = 1 <<
     Ranges may overlap. Strings never run across documents, and texts shorter
     than ``length`` have none. Rows that share an id count as one document.
     """
-    anchors = (docs.filter("doc_id is not null and text is not null")
+    docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    anchors = (docs
                .select("doc_id", per_text(lambda: lambda text: text_anchors(text, length), ANCHOR_FIELDS).alias("a"))
                .select("doc_id", F.inline(F.arrays_zip("a.starts", "a.counts", "a.grams", "a.pieces")))
                .toDF("doc_id", "start", "count", "gram", "piece"))
     place = F.struct("doc_id", "start")
     often = anchors.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a < b").select("gram")
-    repeated = anchors.join(often, "gram")
-    pieces = repeated.groupBy("gram", "piece").agg(F.min(F.struct("doc_id", "start", "count")).alias("home"))
-    copies = (repeated.join(pieces, ["gram", "piece"])
+    repeated = anchors.join(often, "gram").checkpoint()
+    pieces = repeated.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "count")).alias("home"),
+                                           F.min("gram").alias("gram"))
+    copies = (repeated.drop("gram").join(pieces, "piece")
               .filter(place > F.struct("home.doc_id", "home.start"))
               .select("doc_id", "start", (F.col("start") + F.col("count") + length - 1).alias("end")))
     mixed = pieces.groupBy("gram").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).filter("a < b").select("gram")
     varied = pieces.join(mixed, "gram").select("gram", "home.*")
     bytes_of = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), F.col("count") + length - 1)
-    differing = (docs.select("doc_id", "text").join(varied, "doc_id").select("gram", "doc_id", "start", bytes_of.alias("piece"))
+    differing = (docs.join(varied, "doc_id").select("gram", "doc_id", "start", bytes_of.alias("piece"))
                  .repartition("gram").sortWithinPartitions("gram")
                  .mapInArrow(later_repeats(length, block_bytes), "doc_id long, start long, end long"))
     return copies.union(differing)
@@ -208,7 +210,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and CUT_FIELDS, one row per row of ``docs``; null counts as an empty text."""
     ranges = (repeated_ranges(docs, length).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return (docs.select("doc_id", "text").join(ranges, "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    # Written as in repeated_ranges, so that both joins read one shuffle of the texts.
+    known = docs.filter("doc_id is not null").join(ranges, "doc_id", "left")
+    return (known.unionByName(docs.filter("doc_id is null"), allowMissingColumns=True)
             .select("doc_id", per_text(lambda: cut_ranges, CUT_FIELDS, F.struct("text", "ranges")).alias("c"))
             .select("doc_id", "c.*"))
 

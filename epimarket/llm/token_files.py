@@ -26,7 +26,7 @@ _SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u2
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, the tokenizer doesn't
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
-               "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
+               "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20), "compression": "lz4"}
 
 
 class ChunkTokenizer:
@@ -35,25 +35,30 @@ class ChunkTokenizer:
     No token spans white space, so a text's ids are those of its chunks in order.
     """
 
-    def __init__(self, spec: str, end_id: int, cached_chunks: int = 1_000_000):
+    def __init__(self, spec: str, end_id: int, cached_chunks: int = 500_000):
         self.tokenizer, self.end = Tokenizer.from_str(spec), end_id.to_bytes(4, "little")
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.cached_chunks = cached_chunks
 
-    def _learn(self, chunks: list[str]) -> None:
-        groups = [chunks[i:i + 256] for i in range(0, len(chunks), 256)]
-        for group, found in zip(groups, self.tokenizer.encode_batch(
-                groups, is_pretokenized=True, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))) * 4
-            start = 0
-            for chunk, end in zip(group, ends.tolist()):
-                self.known[chunk] = ids[start:end]
-                start = end
-
-    def encode(self, texts: Iterable[str | None], block_chars: int = 4 << 20) -> Iterator[np.ndarray]:
+    def _learn(self, chunks: set[str]) -> None:
+        """Add chunks to ``known``. A comma or full stop after a letter is a token of its own, so words are learned once."""
+        marked = [c for c in chunks if c[-1:] in ",." and c[-2:-1].isalpha()]
+        missing = list({*(chunks.difference(marked)), *(c[:-1] for c in marked), ",", "."}.difference(self.known))
+        groups = [missing[i:i + 256] for i in range(0, len(missing), 256)]
+        for some in range(0, len(groups), 16):  # results are much larger than the words
+            for group, found in zip(groups[some:some + 16], self.tokenizer.encode_batch(
+                    groups[some:some + 16], is_pretokenized=True, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4").tobytes()
+                ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))) * 4
+                start = 0
+                for chunk, end in zip(group, ends.tolist()):
+                    self.known[chunk] = ids[start:end]
+                    start = end
+        self.known.update((c, self.known[c[:-1]] + self.known[c[-1]]) for c in marked)
+
+    def encode(self, texts: Iterable[str | None], block_chars: int = 1 << 20) -> Iterator[np.ndarray]:
         """Ids of each text and the end id; null counts as empty."""
         block, size = [], 0
         for text in texts:
@@ -70,7 +75,7 @@ class ChunkTokenizer:
             self.known.clear()
         fresh = {c for chunks in block for c in chunks if c not in self.known}
         if fresh:
-            self._learn(list(fresh))
+            self._learn(fresh)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)) + self.end, "<i4") for chunks in block]
 
 
