@@ -67,10 +67,15 @@ def sort_suffixes(data: np.ndarray, left: np.ndarray, length: int) -> tuple[np.n
     """Suffixes with ``length`` bytes or more in sorted order, and each one's common prefix with the one before.
 
     ``left`` is the number of bytes from each place to the end of its piece;
-    no prefix runs across. Ranks by 1, 2, 4, ... bytes are kept, which gives
+    no prefix runs across. Ranks by 8, 16, 32, ... bytes are kept, which gives
     the common prefixes without walking the text.
     """
-    levels, span = [data.astype(np.int64) + 1], 1
+    # First ranks: eight bytes, high byte first, zeros beyond the piece; of equal ones the shorter comes first.
+    words = np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,)).astype(np.uint64)
+    short = np.minimum(left, 8)
+    words &= ~np.uint64(0) << ((8 - short) * 8).astype(np.uint64)
+    _, rank = np.unique(words, return_inverse=True)
+    levels, span = [rank * 9 + short], 8
     places = np.arange(len(data))
     while span < left.max():
         rank = levels[-1]
@@ -80,12 +85,11 @@ def sort_suffixes(data: np.ndarray, left: np.ndarray, length: int) -> tuple[np.n
         span *= 2
     order = np.flatnonzero(left >= length)
     order = order[np.argsort(levels[-1][order], kind="stable")]
-    a, b = order[:-1].copy(), order[1:].copy()
+    a, b = order[:-1], order[1:]
     common, room = np.zeros(len(a), np.int64), np.minimum(left[a], left[b])
-    for k in range(len(levels) - 1, -1, -1):
-        inside = common < room
+    for values, size in [*((x, 8 << k) for k, x in enumerate(levels))][::-1] + [(data, 1)] * 7:
         x, y = np.minimum(a + common, len(data) - 1), np.minimum(b + common, len(data) - 1)
-        common += np.where(inside & (levels[k][x] == levels[k][y]), 1 << k, 0)
+        common += np.where((common < room) & (values[x] == values[y]), size, 0)
     return order, np.concatenate([[0], np.minimum(common, room)])
 
 
@@ -141,7 +145,15 @@ def later_repeats(length: int, block_bytes: int):
             first = np.lexsort((start, doc))[0]
             later = (doc != doc[first]) | (start != start[first])
             found.append(np.stack([doc, start, start + size])[:, later])
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], ["doc_id", "start", "end"])
+        doc, start, end = np.concatenate(found, 1)
+        order = np.lexsort((start, doc))
+        # Ranges of a document that touch become one: a range begins where all before it have ended.
+        doc, start, end = doc[order], start[order], end[order]
+        _, nth = np.unique(doc, return_inverse=True)
+        reach = np.maximum.accumulate(end + nth * (1 << 40)) - nth * (1 << 40)
+        begins = np.flatnonzero((np.diff(nth, prepend=-1) > 0) | (start > np.concatenate([[0], reach[:-1]])))
+        ends = reach[np.append(begins[1:], len(doc)) - 1] if len(doc) else end
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[begins], start[begins], ends)], ["doc_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, size, rows = None, 0, []
