@@ -18,6 +18,10 @@ _ARROW = {
 }
 
 
+# Rows handed on at a time; keeps what a task holds small where results are larger than texts.
+_SLICE = 1000
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` in the folder ``root``."""
     return spark.read.parquet(os.path.join(root.rstrip("/"), f"{name}.parquet"))
@@ -28,15 +32,14 @@ def per_batch(make: Callable[[], Callable[[Iterator[str | None]], Iterable[tuple
     """A struct column with ``fields``, computed from the values of ``text``.
 
     ``make`` runs once per task, so caches and indexes are built once, and
-    returns a function from the texts of an Arrow batch to one tuple each, in
-    order. The column is marked non-deterministic only to stop Spark from
+    returns a function from the texts of a batch to one tuple each, in order. The column is marked non-deterministic only to stop Spark from
     computing it again for a filter.
     """
     names, types = list(fields), [_ARROW[t] for t in fields.values()]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = make()
-        for batch in batches:
+        for batch in (b.slice(i, _SLICE) for b in batches for i in range(0, max(1, len(b)), _SLICE)):
             columns = list(zip(*work(value.as_py() for value in batch))) or [()] * len(names)
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)], names)

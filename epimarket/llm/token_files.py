@@ -44,7 +44,7 @@ class ChunkTokenizer:
 
     def _learn(self, chunks: set[str]) -> None:
         """Add chunks to ``known``. A comma or full stop after a letter is a token of its own, so words are learned once."""
-        marked = [c for c in chunks if c[-1:] in ",." and c[-2:-1].isalpha()]
+        marked = [c for c in chunks if c[-1:] in ",." and c[-2:-1].lower().isalpha()]
         missing = list({*(chunks.difference(marked)), *(c[:-1] for c in marked), ",", "."}.difference(self.known))
         groups = [missing[i:i + 256] for i in range(0, len(missing), 256)]
         for some in range(0, len(groups), 16):  # results are much larger than the words
@@ -114,10 +114,10 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     """
     stored = spark.read.orc(path)
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    # One row per file: small enough for one ordered sum.
+    # One row per file: small enough for one ordered sum and a broadcast.
     before = totals.select(F.col("part").alias("of"), (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("base"))
     rows = stored.filter(F.col("doc_id").isin(doc_ids)) if doc_ids is not None else stored
-    return (rows.join(before, F.col("part") == F.col("of"))
+    return (rows.join(F.broadcast(before), F.col("part") == F.col("of"))
             .select("doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
