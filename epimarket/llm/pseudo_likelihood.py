@@ -133,7 +133,7 @@ def common_words(docs: DataFrame, count: int) -> dict[str, int]:
     Counted with a mergeable frequent-items sketch, so memory stays fixed however many words there are.
     """
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''")
-    top = words.agg(F.approx_top_k("word", count, 50_000).alias("top")).first()["top"] or []
+    top = words.agg(F.expr(f"approx_top_k(word, {count}, 50000)").alias("top")).first()["top"] or []
     return {item["item"]: i + 1 for i, item in enumerate(top)}
 
 

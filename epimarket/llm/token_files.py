@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from epimarket.llm.pair_bpe import read_vocabulary
@@ -121,7 +122,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
             .select("doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def id_checksum(ids: pa.Array) -> pa.Array:
     """Unsigned crc32 of each array of ids as little-endian unsigned 32-bit integers."""
     values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
