@@ -93,19 +93,12 @@ COUNT_SERIES = (
 )
 
 
-def stacked_counts(series: str, lines: DataFrame, level: str, first_day: str) -> DataFrame:
-    """One series in the stacked layout: series, date, city, province, country, total, new."""
-    if level == "us":
-        keys = ["city", "province", "country"]
-    else:
-        keys = ["country"]
-    steps = line_increments(lines, keys, first_day)
-    out = steps.groupBy("date", *keys).agg(F.sum("total").alias("total"), F.sum("new").alias("new"))
-    if level != "us":
-        out = (out.withColumn("city", F.lit(None).cast("string"))
-                  .withColumn("province", F.lit(None).cast("string")))
-    return out.select(F.lit(series).alias("series"), "date", "city", "province", "country",
-                      "total", "new")
+def stacked_layout(series: str, counts: DataFrame, suffix: str) -> DataFrame:
+    """A keyed count table as series, date, city, province, country, total, new; places it lacks are null."""
+    places = [F.col(c) if c in counts.columns else F.lit(None).cast("string").alias(c)
+              for c in ("city", "province", "country")]
+    return counts.select(F.lit(series).alias("series"), "date", *places, F.col(f"total_{suffix}").alias("total"),
+                         F.col(f"new_{suffix}").alias("new"))
 
 
 def line_problems(lines: DataFrame, file_label: str) -> DataFrame:

@@ -128,13 +128,14 @@ def _in_parallel(tasks) -> list:
 
 
 def write_count_tables(job: Job) -> dict[str, DataFrame]:
-    """Build and store the five keyed count tables; return them read back, by series."""
+    """Store the five keyed count tables as the single ingests do; return each read back in the stacked layout."""
     def one(series, table, level, first_day):
-        keys = ["date", "city", "province"] if level == "us" else ["date", "country"]
-        rows = C.stacked_counts(series, job.table(table), level, first_day)
-        path = job.path("tables", COUNT_TABLE_NAMES[series])
-        store.overwrite_table(rows, path, sort_by=keys)
-        return series, store.scan_table(job.spark, path)
+        measure, lines = series.rsplit("_", 1)[0], job.table(table)
+        rows = C.us_counts(lines, measure, first_day) if level == "us" else C.global_counts(lines, measure)
+        stored = _store_and_read(job, rows, COUNT_TABLE_NAMES[series], US_KEY if level == "us" else GLOBAL_KEY)
+        if level == "us":  # the US files cover one country, which their keyed tables leave out
+            stored = stored.withColumn("country", lines.select(F.min("country")).scalar())
+        return series, C.stacked_layout(series, stored, f"{measure}_{level}")
     return dict(_in_parallel([lambda spec=spec: one(*spec) for spec in C.COUNT_SERIES]))
 
 

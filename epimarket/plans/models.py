@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -134,13 +135,14 @@ class ModelRun:
             [(r["asset_class"], r["market"], r["symbol"], r["train_rows"], r["validate_rows"])
              for r in sides],
             "asset_class string, market string, symbol string, train_rows long, validate_rows long")
-        self.instruments = [{k: r[k] for k in ("asset_class", "market", "symbol")}
+        self.instruments = [{k: r[k] for k in ("asset_class", "market", "symbol", "content")}
                             for r in sides if r["train_rows"] > 0 and r["validate_rows"] > 0]
         total = sum(int(r["content"]) for r in sides)
         n = sum(r["train_rows"] + r["validate_rows"] for r in sides)
         fingerprint = f"{n:x}-{abs(total) % (1 << 64):016x}"
         self.run_root = job.path("models", kind, fingerprint)
-        self.models_root = os.path.join(self.run_root, "saved")
+        # One place per instrument, whichever job trains it; a refit replaces the older model.
+        self.models_root = job.path("models", kind, "saved")
         self.predictions_root = os.path.join(self.run_root, "validation")
 
     def close(self) -> None:
@@ -157,29 +159,37 @@ class ModelRun:
     def model_path(self, inst: dict) -> str:
         return model_path(self.models_root, inst["asset_class"], inst["market"], inst["symbol"])
 
-    def _fit_one(self, inst: dict) -> dict:
+    def _fit_one(self, inst: dict, any_saved: bool = False) -> dict:
+        """Load the saved model if it is of these rows (or, with ``any_saved``, of any), else fit and save one.
+
+        The folder ``trained_on`` is written last and names the rows by their
+        hash, so a model whose save was cut short is fitted again.
+        """
         path = self.model_path(inst)
         rows = self._symbol_rows(inst)
-        if self.kind == "gbt" and path_exists(self.spark, os.path.join(path, "metadata")):
+        marker = os.path.join(path, "trained_on")
+        rows_hash = f"{int(inst['content']) % (1 << 64):016x}"
+        if self.kind == "gbt" and path_exists(self.spark, marker if any_saved else os.path.join(marker, rows_hash)):
             model = PipelineModel.load(path)
         else:
             pipeline = gbt_pipeline() if self.kind == "gbt" else linear_pipeline()
             model = pipeline.fit(rows.where(F.col("is_train")))
             if self.kind == "gbt":
                 model.write().overwrite().save(path)
+                self.spark.range(0).write.parquet(os.path.join(marker, rows_hash))
         (model.transform(rows.where(~F.col("is_train")))
               .select("asset_class", "symbol", "date", "close", "prediction")
               .write.mode("overwrite")
               .parquet(os.path.join(self.predictions_root, inst["asset_class"], inst["symbol"])))
         return inst
 
-    def fit(self) -> list[dict]:
+    def fit(self, any_saved: bool = False) -> list[dict]:
         """Fit (or load) every instrument's model and write its validation predictions."""
         if not self.instruments:
             return []
         workers = min(_parallel_fits(self.spark), len(self.instruments))
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            return list(pool.map(self._fit_one, self.instruments))
+            return list(pool.map(partial(self._fit_one, any_saved=any_saved), self.instruments))
 
     def predictions(self) -> DataFrame:
         """Validation rows of every fitted instrument with the model's prediction."""
@@ -263,13 +273,14 @@ def preview_predictions(spark: SparkSession, root: str, n: int = 100) -> DataFra
 def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """Reload every saved model and predict close for each day of the feature table.
 
-    Models missing from storage are fitted and saved first. Each model's
+    Saved models are used as they are, also when newer rows have arrived; only
+    instruments without one are fitted and saved first. Each model's
     predictions are written to their own folder by its own job.
     """
     job = Job(spark, root, reuse=True)
     run = ModelRun(job)
     try:
-        run.fit()
+        run.fit(any_saved=True)
         features = job.features
         out_root = os.path.join(run.run_root, "feature_days")
 

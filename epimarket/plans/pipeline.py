@@ -20,11 +20,9 @@ from epimarket.plans import models
 from epimarket.plans.context import Job
 from epimarket.plans.counts import write_count_tables
 from epimarket.plans.exports import export_all
-from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_TABLE, write_instrument_series
+from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_SCHEMA, QUOTE_TABLE, write_instrument_series
 from epimarket.sources import store
 
-ASSET_CLASSES = ("stocks", "crypto", "forex", "commodities")
-
 
 def daily_tables_from_counts(job: Job, stored: dict[str, DataFrame]) -> Job:
     """Point the job's daily tables at sums of the stored count tables."""
@@ -47,16 +45,16 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
         store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments),
                               job.path("tables", QUARANTINE_TABLE))
         quote_path = job.path("tables", QUOTE_TABLE)
-        for asset_class in ASSET_CLASSES:
-            store.overwrite_partitions(job.class_quotes(asset_class), quote_path,
-                                       ["asset_class"], sort_by=["symbol", "date"])
+        for row in job.instruments.select("asset_class").distinct().collect():  # a handful of classes
+            store.overwrite_partition(job.class_quotes(row.asset_class), quote_path,
+                                      "asset_class", row.asset_class, sort_by=["symbol", "date"])
         # 3. Daily sums exports and the feature table, from the stored count tables.
         daily_tables_from_counts(job, stored)
         export_all(job)
         features_path = job.path("tables", "daily_features")
         job.features.write.mode("overwrite").parquet(features_path)
         # 4. One close series folder per instrument, from the stored quote table.
-        job.use(quotes=store.scan_table(spark, quote_path).select(*Q.QUOTE_COLUMNS),
+        job.use(quotes=store.scan_table(spark, quote_path, schema=QUOTE_SCHEMA).select(*Q.QUOTE_COLUMNS),
                 features=spark.read.parquet(features_path))
         write_instrument_series(spark, job.quotes, job.path("exports", "instruments"))
         # 5. One model per instrument, on the stored quote and feature tables.

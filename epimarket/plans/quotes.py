@@ -63,7 +63,7 @@ def ingest_class(spark: SparkSession, root: str, asset_class: str) -> DataFrame:
     manifest = job.instruments.where(F.col("asset_class") == asset_class)
     rows = Q.resolved_quotes(job.quote_lines, manifest)
     path = job.path("tables", QUOTE_TABLE)
-    store.overwrite_partitions(rows, path, ["asset_class"], sort_by=["symbol", "date"])
+    store.overwrite_partition(rows, path, "asset_class", asset_class, sort_by=["symbol", "date"])
     return (store.scan_table(spark, path, schema=QUOTE_SCHEMA)
             .where(F.col("asset_class") == asset_class).select(*Q.QUOTE_COLUMNS))
 

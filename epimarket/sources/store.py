@@ -7,6 +7,7 @@ after a stop leaves the same table as an uninterrupted run.
 
 from __future__ import annotations
 
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,18 +29,16 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         sort_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def overwrite_partition(df: DataFrame, path: str, column: str, value: str,
+                        sort_by: list[str] | None = None) -> None:
+    """Replace the rows of ``path`` whose partition ``column`` is ``value`` with ``df``.
 
     Other partitions (other asset classes of the shared quote table, say)
-    stay as they are. The setting applies to this write only.
+    stay as they are. An empty ``df`` leaves no rows of that value.
     """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    (df.write.mode("overwrite").format(fmt)
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).save(path))
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={quote(value, safe=' ')}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -20,11 +20,10 @@ from epimarket.sources.store import path_exists
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``file_glob``, as a stream."""
+    """Parquet arriving in ``folder`` as files or folders of part files whose names match ``file_glob``, as a stream."""
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(os.path.join(folder, file_glob)))
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -35,13 +35,14 @@ def stream_weekly_stock_report(spark: SparkSession, root: str, folder: str | Non
     hub_path = job.path("streams", "stock_report", "national_daily")
     job.national_daily.write.mode("overwrite").parquet(hub_path)
     hub = spark.read.parquet(hub_path)
-    stocks = job.instruments.where(F.col("asset_class") == "stocks")
-    manifest = stocks.select("source_file", "asset_class", "market", "symbol")
+    # All classes are tagged, so that only truly unlisted files are rejected; the report takes the stocks.
+    manifest = job.instruments.select("source_file", "asset_class", "market", "symbol")
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         winners = stream.process_batch(lines, batch_id, manifest)
-        touched = winners.select("symbol").distinct()
-        current = stream.table().join(touched, "symbol", "left_semi")
+        is_stock = F.col("asset_class") == "stocks"
+        touched = winners.where(is_stock).select("symbol").distinct()
+        current = stream.table().where(is_stock).join(touched, "symbol", "left_semi")
         pct = percent_from_baseline(current, ("close",), "midrange", job.few_instruments)
         report = weekly_against_counts(pct, hub, "sum_new_cases_us").select(*REPORT_COLUMNS)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
