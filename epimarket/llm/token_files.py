@@ -8,8 +8,12 @@ documents it wants.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, compress, filterfalse
+from operator import add
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from epimarket.llm.pair_bpe import read_vocabulary
 from epimarket.llm.texts import per_batch, per_worker, read_table
@@ -25,6 +29,7 @@ from epimarket.session import output_root
 
 _SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, the tokenizer doesn't
+_TEXT_END = "\n"  # stands behind a text's last chunk; white space is never a chunk
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20), "compression": "lz4"}
@@ -33,31 +38,55 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 class ChunkTokenizer:
     """A tokenizer that drops white space, run on distinct chunks of text only.
 
-    No token spans white space, so a text's ids are those of its chunks in order.
+    No token spans white space, so a text's ids are those of its chunks in
+    order. A word, with or without ASCII punctuation behind it, is lower-cased
+    first and goes through the merges alone: normalising or splitting it
+    further would change nothing.
     """
 
     def __init__(self, spec: str, end_id: int, cached_chunks: int = 500_000):
-        self.tokenizer, self.end = Tokenizer.from_str(spec), end_id.to_bytes(4, "little")
+        self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        parts = json.loads(spec)
+        self.merges = Tokenizer.from_str(json.dumps(parts | {
+            "normalizer": None, "added_tokens": [], "truncation": None, "padding": None,
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}))
+        vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.fixed = {"": b"", _TEXT_END: end_id.to_bytes(4, "little")}
+        self.known = dict(self.fixed)
         self.cached_chunks = cached_chunks
 
     def _learn(self, chunks: set[str]) -> None:
-        """Add chunks to ``known``. A comma or full stop after a letter is a token of its own, so words are learned once."""
-        marked = [c for c in chunks if c[-1:] in ",." and c[-2:-1].lower().isalpha()]
-        missing = list({*(chunks.difference(marked)), *(c[:-1] for c in marked), ",", "."}.difference(self.known))
-        groups = [missing[i:i + 256] for i in range(0, len(missing), 256)]
+        """Add chunks to ``known``, and the words and punctuation they are made of."""
+        known, chunks = self.known, list(chunks)
+        stems = [chunk.rstrip(punctuation) for chunk in chunks]
+        # Below U+0300 there are no combining marks, so the word is in normal form.
+        plain = [stem.isalpha() and (stem.isascii() or max(stem) < "\u0300") and "\u0130" not in stem for stem in stems]
+        split, words = list(compress(chunks, plain)), [stem.lower() for stem in compress(stems, plain)]
+        tails = [chunk[len(word):] for chunk, word in zip(split, words)]
+        others = set(chunks).difference(split).union(tails).difference(known)
+        for group, found in self._batches(list(set(words).difference(known)), self.merges.encode_batch_fast):
+            ids = np.array(found.ids, "<u4")
+            self._keep(group, ids, np.flatnonzero(self.ends_word[ids]) + 1)
+        for group, found in self._batches(list(others), self.tokenizer.encode_batch):
+            self._keep(group, np.array(found.ids, "<u4"),
+                       np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))))
+        known.update(zip(split, map(add, map(known.__getitem__, words), map(known.__getitem__, tails))))
+
+    @staticmethod
+    def _batches(chunks: list[str], encode: Callable) -> Iterator[tuple[list[str], Encoding]]:
+        groups = [chunks[i:i + 256] for i in range(0, len(chunks), 256)]
         for some in range(0, len(groups), 16):  # results are much larger than the words
-            for group, found in zip(groups[some:some + 16], self.tokenizer.encode_batch(
-                    groups[some:some + 16], is_pretokenized=True, add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4").tobytes()
-                ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))) * 4
-                start = 0
-                for chunk, end in zip(group, ends.tolist()):
-                    self.known[chunk] = ids[start:end]
-                    start = end
-        self.known.update((c, self.known[c[:-1]] + self.known[c[-1]]) for c in marked)
+            yield from zip(groups[some:some + 16], encode(groups[some:some + 16], is_pretokenized=True, add_special_tokens=False))
+
+    def _keep(self, group: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, start = ids.tobytes(), 0
+        for chunk, end in zip(group, (ends * 4).tolist(), strict=True):
+            self.known[chunk] = raw[start:end]
+            start = end
 
     def encode(self, texts: Iterable[str | None], block_chars: int = 1 << 20) -> Iterator[np.ndarray]:
         """Ids of each text and the end id; null counts as empty."""
@@ -65,6 +94,7 @@ class ChunkTokenizer:
         for text in texts:
             text = text or ""
             block.append(_SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split())
+            block[-1].append(_TEXT_END)
             size += len(text)
             if size >= block_chars:
                 yield from self._encode_block(block)
@@ -73,11 +103,9 @@ class ChunkTokenizer:
 
     def _encode_block(self, block: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > self.cached_chunks:
-            self.known.clear()
-        fresh = {c for chunks in block for c in chunks if c not in self.known}
-        if fresh:
-            self._learn(fresh)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)) + self.end, "<i4") for chunks in block]
+            self.known = dict(self.fixed)
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(block))))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<i4") for chunks in block]
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 2) -> None:

@@ -130,6 +130,17 @@ def test_tokens_match_the_tokenizer_library(spark, docs, rows, tmp_path):
     assert token_files.read_tokens(spark, path, [7]).count() == 1
 
 
+def test_chunks_match_the_tokenizer_library_on_odd_letters():
+    spec = pair_bpe.read_vocabulary(None, "word_bpe_49k.json")
+    library = Tokenizer.from_str(spec)
+    # Made-up strings: letters that change length or form in lower case, combining marks, rare spaces, added tokens.
+    letters = "aBcI\u0130\u0131J\u01f0\u030c\u03a3\u03c2\u1e9e\u212bE\u0301\u00e9'sStTd_-.,!$<|>1\u00bd\u00aa \t\n\x1c\x85\u3000\u4e2d\u023a\u01c5"
+    texts = ["".join(RANDOM.choices(letters, k=RANDOM.randint(0, 30))) for _ in range(5000)]
+    texts += ["It's we'll. <|endoftext|>A.<|startoftext|>,", None, ""]
+    for text, ids in zip(texts, token_files.ChunkTokenizer(spec, 2, cached_chunks=1000).encode(texts, 5000), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids + [2]
+
+
 def test_repeated_bytes_match_brute_force(docs, rows):
     seen, want = set(), {}
     for doc, text, *_ in sorted(rows[:-1]):
