@@ -49,7 +49,8 @@ class Job:
 
     # -- raw tables --------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.root, name)
+        """A raw table: the frame given to ``use`` under its name, else its Parquet image."""
+        return self.__dict__[name] if name in self.__dict__ else T.read_table(self.spark, self.root, name)
 
     @property
     def instruments(self) -> DataFrame:
@@ -73,7 +74,7 @@ class Job:
         return df
 
     def use(self, **frames: DataFrame) -> "Job":
-        """Serve some intermediates from given frames (stored tables, say) instead of building them."""
+        """Serve some raw tables or intermediates from given frames (CSV files, stored tables) instead of building them."""
         for name, df in frames.items():
             self.__dict__[name] = df
         return self

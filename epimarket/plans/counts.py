@@ -25,6 +25,7 @@ from epimarket.operators.series import (
 )
 from epimarket.plans.context import Job
 from epimarket.sources import store
+from epimarket.sources.files import COUNT_FILE_PLACES, scan_count_csv
 from epimarket.sources import tables as T
 
 # ---------------------------------------------------------------------------
@@ -139,13 +140,17 @@ def write_count_tables(job: Job) -> dict[str, DataFrame]:
     return dict(_in_parallel([lambda spec=spec: one(*spec) for spec in C.COUNT_SERIES]))
 
 
-def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, root: str, count_files: dict[str, str] | None = None) -> DataFrame:
     """Build and store all five count tables in one job; return their rows stacked.
 
     Each series is written as its own keyed table (replacing it) and the
-    stored tables are read back and stacked in one layout.
+    stored tables are read back and stacked in one layout. ``count_files``
+    maps names of raw tables to CSV files to read in their place.
     """
-    stored = write_count_tables(Job(spark, root))
+    job = Job(spark, root)
+    job.use(**{name: scan_count_csv(spark, path, COUNT_FILE_PLACES[name])
+               for name, path in (count_files or {}).items()})
+    stored = write_count_tables(job)
     return reduce(DataFrame.unionByName,
                   [stored[series].select("series", "date", "city", "province", "country",
                                          "total", "new")

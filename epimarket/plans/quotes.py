@@ -16,6 +16,7 @@ from epimarket.operators.align import first_symbols, label_series as _label_seri
 from epimarket.operators.rebase import percent_from_midrange as _percent_from_midrange
 from epimarket.plans.context import Job
 from epimarket.sources import store
+from epimarket.sources.files import scan_quote_files
 
 # First and last day of the count files' history; quotes inside it can be
 # compared with counts.
@@ -42,13 +43,17 @@ def quarantine_bad_quotes(spark: SparkSession, root: str) -> DataFrame:
     return store.scan_table(spark, path).select("source_file", "raw_date", "reason")
 
 
-def ingest_quotes(spark: SparkSession, root: str) -> DataFrame:
+def ingest_quotes(spark: SparkSession, root: str, quote_files: str | None = None) -> DataFrame:
     """Load every listed quote file into the quote table, replacing it.
 
+    With ``quote_files``, the lines come from the CSV files in that folder.
+
     Rejected lines go to the quarantine table. The quote table is written
     partitioned by asset class and sorted by symbol and date within files.
     """
     job = Job(spark, root)
+    if quote_files is not None:
+        job.use(quote_lines=scan_quote_files(spark, quote_files))
     store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments),
                           job.path("tables", QUARANTINE_TABLE))
     path = job.path("tables", QUOTE_TABLE)
@@ -143,6 +148,7 @@ def write_instrument_series(spark: SparkSession, quotes: DataFrame, path: str) -
     series = quotes.select("asset_class", "market", "symbol", "date", "close",
                            F.col("symbol").alias("instrument"),
                            F.col("market").alias("market_group"))
+    series = series.repartition("asset_class", "symbol")  # one file per instrument, whose history is short
     is_commodity = F.col("asset_class") == "commodities"
     store.export_csv(series.where(~is_commodity)
                      .select("date", "symbol", "market", "close", "asset_class", "instrument"),

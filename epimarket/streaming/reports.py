@@ -45,7 +45,7 @@ def stream_weekly_stock_report(spark: SparkSession, root: str, folder: str | Non
         current = stream.table().where(is_stock).join(touched, "symbol", "left_semi")
         pct = percent_from_baseline(current, ("close",), "midrange", job.few_instruments)
         report = weekly_against_counts(pct, hub, "sum_new_cases_us").select(*REPORT_COLUMNS)
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (report.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("symbol").parquet(report_path))
 
     writer = quote_line_stream(job, folder, file_glob).writeStream.foreachBatch(on_batch)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
-from epimarket.sources.files import scan_count_csv, scan_quote_files
+from epimarket.plans.counts import ingest_counts
+from epimarket.plans.quotes import ingest_quotes, write_instrument_series
+from epimarket.sources.files import COUNT_FILE_PLACES, scan_count_csv, scan_quote_files
 from tests.helpers import canonical
 
 
@@ -31,6 +35,41 @@ def test_quote_files_round_trip(spark, data_dir, scratch):
             for r in table]
     assert canonical([tuple(r) for r in got]) == canonical(want)
 
+    root = os.path.join(data_dir, "sf0.001")
+    loaded = canonical(map(tuple, ingest_quotes(spark, root).collect()))
+    assert canonical(map(tuple, ingest_quotes(spark, root, quote_files=scratch).collect())) == loaded
+
+
+def test_count_files_load_by_position(spark, data_dir, scratch):
+    root, files = os.path.join(data_dir, "sf0.001"), {}
+    for name in COUNT_FILE_PLACES:
+        table = pq.read_table(os.path.join(root, f"{name}.parquet"))
+        files[name] = os.path.join(scratch, f"{name}.csv")
+        days = [dt.datetime.strptime(c, "d_%Y_%m_%d") for c in table.column_names if c.startswith("d_")]
+        with open(files[name], "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow([f"Field {i}" for i in range(table.num_columns - len(days))]
+                       + [f"{d.month}/{d.day}/{d:%y}" for d in days])
+            w.writerows(zip(*table.to_pydict().values()))
+    loaded = canonical(map(tuple, ingest_counts(spark, root).collect()))
+    assert canonical(map(tuple, ingest_counts(spark, root, files).collect())) == loaded
+    with pytest.raises(ValueError, match="columns besides its days"):
+        scan_count_csv(spark, files["us_case_lines"], ["province", "country"])
+
+
+def test_each_instrument_gets_one_file(spark, scratch):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(i) for i in range(50)]
+    quotes = spark.createDataFrame(
+        [(c, m, s, d, 1.0) for c, m, s in [("stocks", None, "a_idx"), ("crypto", None, "My Coin"), ("commodities", "Metals", "GoldMX")]
+         for d in days], "asset_class string, market string, symbol string, date date, close double").repartition(16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counted = write_instrument_series(spark, quotes, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.symbol, r.rows) for r in counted} == {("a_idx", 50), ("My Coin", 50), ("GoldMX", 50)}
+    assert sum(f.endswith(".csv") for _, _, names in os.walk(scratch) for f in names) == 3
+
 
 def test_count_csv_layout(spark, scratch):
     # A small wide file made up for the test: a quoted comma, an empty place, a fall.
