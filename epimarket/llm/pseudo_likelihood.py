@@ -44,51 +44,66 @@ class WindowNetwork:
             self.parts[name] = self.weights[end - size:end].reshape(shape)  # views, so updates reach weights
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        """Hidden layer with a constant last column, from the tokens on both sides (one row per word)."""
+        """Hidden layer, one column per word and a constant last row, from the tokens around (one row per word)."""
         total = self.parts["sides"][0][around[:, 0]]
         for k in range(1, 2 * SIDE):
             total += self.parts["sides"][k][around[:, k]]
-        return np.concatenate([np.tanh(total), np.ones((len(around), 1), np.float32)], 1)
+        out = np.ones((self.width + 1, len(around)), np.float32)
+        np.tanh(total.T, out=out[:-1])
+        return out
+
+    def _by_class(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """The order that sorts tokens by class, and each class with its place in that order."""
+        of = (tokens // self.classes).astype(np.int16)
+        ends = np.cumsum(np.bincount(of, minlength=self.classes)).tolist()
+        return np.argsort(of, kind="stable"), [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
 
     @staticmethod
-    def _log_softmax(logits: np.ndarray) -> np.ndarray:
-        logits = logits - logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    def _chosen(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Log-probability of one row in each column."""
+        logits -= logits.max(0)
+        picked = logits[rows, np.arange(len(rows))]
+        return picked - np.log(np.exp(logits, out=logits).sum(0))
 
-    def _by_class(self, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        of = tokens // self.classes
-        order = np.argsort(of, kind="stable")
-        edges = np.searchsorted(of[order], np.arange(self.classes + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            yield c, order[edges[c]:edges[c + 1]]
+    @staticmethod
+    def _misses(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Slope of the chosen rows' log-probabilities in the logits."""
+        logits -= logits.max(0)
+        np.exp(logits, out=logits)
+        logits /= -logits.sum(0)
+        logits[rows, np.arange(len(rows))] += 1
+        return logits
 
     def log_probabilities(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Log-probability of each token given those around it."""
-        h = self.hidden(around)
-        out = self._log_softmax(h @ self.parts["top"])[np.arange(len(tokens)), tokens // self.classes].astype(np.float64)
-        for c, rows in self._by_class(tokens):
-            out[rows] += self._log_softmax(h[rows] @ self.parts["within"][c])[np.arange(len(rows)), tokens[rows] % self.classes]
+        order, classes = self._by_class(tokens)
+        tokens, h = tokens[order], self.hidden(around.T[:, order].T)
+        found = self._chosen(self.parts["top"].T @ h, tokens // self.classes).astype(np.float64)
+        for c, own in classes:
+            found[own] += self._chosen(self.parts["within"][c].T @ h[:, own], tokens[own] - c * self.classes)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def gradient(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Slope of the mean log-probability in all weights."""
         into = WindowNetwork(self.classes, self.width, np.zeros_like(self.weights))
         slope, parts = into.weights, into.parts
+        order, classes = self._by_class(tokens)
+        tokens, around = tokens[order], around.T[:, order].T
         h = self.hidden(around)
-        miss = -np.exp(self._log_softmax(h @ self.parts["top"]))
-        miss[np.arange(len(tokens)), tokens // self.classes] += 1
-        parts["top"][:] = h.T @ miss
-        back = miss @ self.parts["top"].T
-        for c, rows in self._by_class(tokens):
-            own = h[rows]
-            miss = -np.exp(self._log_softmax(own @ self.parts["within"][c]))
-            miss[np.arange(len(rows)), tokens[rows] % self.classes] += 1
-            parts["within"][c] = own.T @ miss
-            back[rows] += miss @ self.parts["within"][c].T
-        back = (back * (1 - h * h))[:, :-1].T
+        miss = self._misses(self.parts["top"].T @ h, tokens // self.classes)
+        parts["top"][:] = h @ miss.T
+        back = self.parts["top"] @ miss
+        for c, own in classes:
+            miss = self._misses(self.parts["within"][c].T @ h[:, own], tokens[own] - c * self.classes)
+            parts["within"][c] = h[:, own] @ miss.T
+            back[:, own] += self.parts["within"][c] @ miss
+        back = (back * (1 - h * h))[:-1].astype(np.float64)
         for k in range(2 * SIDE):
+            at = around[:, k].astype(np.intp)
             for d in range(self.width):
-                parts["sides"][k, :, d] = np.bincount(around[:, k], back[d], self.tokens + 1)
+                parts["sides"][k, :, d] = np.bincount(at, back[d], self.tokens + 1)
         return slope / len(tokens)
 
     def learn(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.15, batch: int = 8192) -> int:
@@ -97,7 +112,7 @@ class WindowNetwork:
         for number, (tokens, around) in enumerate(blocks):
             order = np.random.default_rng(number).permutation(len(tokens))
             for rows in np.array_split(order, max(1, len(order) // batch)) if len(order) else ():
-                slope = self.gradient(tokens[rows], around[rows])
+                slope = self.gradient(tokens[rows], around.T[:, rows].T)
                 squares += slope * slope
                 self.weights += rate * slope / np.sqrt(squares)
             seen += len(tokens)
@@ -113,7 +128,7 @@ def token_blocks(texts: Iterable[str | None], vocabulary: dict[str, int], beyond
     def packed() -> tuple[np.ndarray, np.ndarray, list[int]]:
         row = np.concatenate(parts)
         at = np.flatnonzero(row != beyond)
-        return row[at], np.stack([row[at + k] for k in range(-SIDE, SIDE + 1) if k], 1), lengths
+        return row[at], np.stack([row[at + k] for k in range(-SIDE, SIDE + 1) if k]).T, lengths
 
     for text in texts:
         words = (text or "").lower().split()
