@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, compress, filterfalse
+from itertools import compress
 from operator import add
 from string import punctuation
 from zlib import crc32
@@ -104,8 +104,15 @@ class ChunkTokenizer:
     def _encode_block(self, block: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > self.cached_chunks:
             self.known = dict(self.fixed)
-        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(block))))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<i4") for chunks in block]
+        # Looking a chunk up costs most, so what was found is kept and only the gaps are looked up again.
+        find = self.known.get
+        found = [list(map(find, chunks)) for chunks in block]
+        gaps = [[i for i, ids in enumerate(own) if ids is None] if None in own else () for own in found]
+        self._learn({chunks[i] for chunks, own in zip(block, gaps) for i in own})
+        for chunks, ids, own in zip(block, found, gaps):
+            for i in own:
+                ids[i] = find(chunks[i])
+        return [np.frombuffer(b"".join(ids), "<i4") for ids in found]
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 2) -> None:
