@@ -87,40 +87,47 @@ class Job:
     # -- count steps -------------------------------------------------------
     @cached_property
     def us_case_steps(self) -> DataFrame:
-        return self.keep(D.us_case_steps(self.table(T.US_CASE_LINES), ("city", "province")))
+        return D.us_case_steps(self.table(T.US_CASE_LINES), ("city", "province"))
 
     @cached_property
     def us_death_steps(self) -> DataFrame:
-        return self.keep(D.us_death_steps(self.table(T.US_DEATH_LINES), ("city", "province")))
+        return D.us_death_steps(self.table(T.US_DEATH_LINES), ("city", "province"))
 
-    @cached_property
-    def global_case_steps(self) -> DataFrame:
-        return self.keep(D.global_steps(self.table(T.GLOBAL_CASE_LINES)))
+    def _province_sums(self, steps: DataFrame) -> DataFrame:
+        """The steps; for a job with several actions, their kept sums per date and province.
+
+        The steps have one row per line and day, far too many to keep. Daily
+        tables built from the sums are the same.
+        """
+        if not self.reuse:
+            return steps
+        return self.keep(steps.groupBy("date", "province").agg(F.sum("total").alias("total"), F.sum("new").alias("new")))
 
     @cached_property
-    def global_death_steps(self) -> DataFrame:
-        return self.keep(D.global_steps(self.table(T.GLOBAL_DEATH_LINES)))
+    def us_case_sums(self) -> DataFrame:
+        return self._province_sums(self.us_case_steps)
 
     @cached_property
-    def recovered_steps(self) -> DataFrame:
-        return self.keep(D.global_steps(self.table(T.GLOBAL_RECOVERED_LINES)))
+    def us_death_sums(self) -> DataFrame:
+        return self._province_sums(self.us_death_steps)
 
     # -- daily tables ------------------------------------------------------
     @cached_property
     def state_daily(self) -> DataFrame:
-        return D.state_daily(self.us_case_steps, self.us_death_steps)
+        return D.state_daily(self.us_case_sums, self.us_death_sums)
 
     @cached_property
     def national_daily(self) -> DataFrame:
-        return self.keep(D.national_daily(self.us_case_steps, self.us_death_steps))
+        return self.keep(D.national_daily(self.us_case_sums, self.us_death_sums))
 
     @cached_property
     def global_daily(self) -> DataFrame:
-        return self.keep(D.global_daily(self.global_case_steps, self.global_death_steps))
+        return self.keep(D.global_daily(D.global_steps(self.table(T.GLOBAL_CASE_LINES)),
+                                        D.global_steps(self.table(T.GLOBAL_DEATH_LINES))))
 
     @cached_property
     def recovered_daily(self) -> DataFrame:
-        return D.recovered_daily(self.recovered_steps)
+        return self.keep(D.recovered_daily(D.global_steps(self.table(T.GLOBAL_RECOVERED_LINES))))
 
     @cached_property
     def states_to_national(self) -> DataFrame:

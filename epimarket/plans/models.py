@@ -1,16 +1,16 @@
 """Price models: one regression of close on the ten daily count features per instrument.
 
 The training set (resolved quotes joined with the daily features on date) is
-built once, split repeatably by a hash of symbol and date, and cached. Each
+built once, split repeatably by a hash of symbol and date, and stored by
+instrument, so that a fit reads only its own instrument's file. Each
 instrument's model is an MLlib pipeline (vector assembler, then boosted
 trees or an elastic-net linear model); fits of different instruments run
 concurrently as separate Spark jobs. Scores for all instruments come from
 one grouped aggregate over the validation predictions.
 
-Saved models live under a folder named by a fingerprint of the training
-set, filed by asset class, market (commodities only) and symbol. A rerun on
-the same data finds the models already saved and only fits the missing
-ones; new data gets a fresh folder.
+Saved models are filed by asset class, market (commodities only) and symbol,
+with a hash of the rows they were trained on. A rerun on the same data fits
+only the missing ones; a model of other rows is replaced.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -123,7 +122,8 @@ class ModelRun:
         rows = training_rows(job.quotes, job.features)
         if asset_class is not None:
             rows = rows.where(F.col("asset_class") == asset_class)
-        self.rows = rows.withColumn("is_train", split_flag()).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = self._store_by_instrument(rows.withColumn("is_train", split_flag()),
+                                              job.path("models", kind, "training_rows", asset_class or "all"))
         content = F.xxhash64("asset_class", "symbol", "date", "close", "is_train", *FEATURES)
         # One small row per instrument (bounded by the manifest): row counts per
         # side and a content hash, which together fingerprint the training set.
@@ -145,16 +145,15 @@ class ModelRun:
         self.models_root = job.path("models", kind, "saved")
         self.predictions_root = os.path.join(self.run_root, "validation")
 
-    def close(self) -> None:
-        """Release the cached training rows."""
-        self.rows.unpersist()
+    def _store_by_instrument(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write one file per instrument (at most one row per count day) and return the stored rows."""
+        keys = ["asset_class", "symbol"]
+        rows.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def _symbol_rows(self, inst: dict) -> DataFrame:
-        # One instrument has at most one row per count day, so a single
-        # partition holds it and each boosting pass is one small task.
-        return (self.rows.where((F.col("symbol") == inst["symbol"]) &
-                                (F.col("asset_class") == inst["asset_class"]))
-                .coalesce(1))
+        """One instrument's rows; its file is the only one read."""
+        return self.rows.where((F.col("symbol") == inst["symbol"]) & (F.col("asset_class") == inst["asset_class"]))
 
     def model_path(self, inst: dict) -> str:
         return model_path(self.models_root, inst["asset_class"], inst["market"], inst["symbol"])
@@ -220,13 +219,9 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 def _run(spark: SparkSession, root: str, asset_class: str | None, kind: str,
          result: str) -> DataFrame:
     run = ModelRun(Job(spark, root), asset_class, kind)
-    try:
-        run.fit()
-        out = run.scores() if result == "scores" else run.predictions()
-        name = f"{result}-{asset_class or 'all'}"
-        return _stored(out, os.path.join(run.run_root, name))
-    finally:
-        run.close()
+    run.fit()
+    out = run.scores() if result == "scores" else run.predictions()
+    return _stored(out, os.path.join(run.run_root, f"{result}-{asset_class or 'all'}"))
 
 
 def train_price_models(spark: SparkSession, root: str, asset_class: str | None = None) -> DataFrame:
@@ -278,8 +273,8 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     predictions are written to their own folder by its own job.
     """
     job = Job(spark, root, reuse=True)
-    run = ModelRun(job)
     try:
+        run = ModelRun(job)
         run.fit(any_saved=True)
         features = job.features
         out_root = os.path.join(run.run_root, "feature_days")
@@ -298,7 +293,6 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
             list(pool.map(predict, run.instruments))
         return spark.read.schema(schema).parquet(os.path.join(out_root, "*", "*"))
     finally:
-        run.close()
         job.release()
 
 

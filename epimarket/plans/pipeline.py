@@ -59,12 +59,9 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
         write_instrument_series(spark, job.quotes, job.path("exports", "instruments"))
         # 5. One model per instrument, on the stored quote and feature tables.
         run = models.ModelRun(job)
-        try:
-            run.fit()
-            scores_path = job.path("tables", "model_scores")
-            run.scores().write.mode("overwrite").parquet(scores_path)
-        finally:
-            run.close()
+        run.fit()
+        scores_path = job.path("tables", "model_scores")
+        run.scores().write.mode("overwrite").parquet(scores_path)
     finally:
         job.release()
     return spark.read.parquet(scores_path).select(*models.SCORE_COLUMNS)

@@ -68,7 +68,8 @@ def test_half_saved_model_is_fitted_again_and_others_are_reused(spark, data_dir,
         assert os.stat(os.path.join(path, "metadata")).st_mtime_ns == saved
         run._fit_one(one | {"content": 1})
         assert os.listdir(os.path.join(path, "trained_on")) == ["0000000000000001"]
-        run.close()
+        plan = run._symbol_rows(one)._jdf.queryExecution().executedPlan().toString()
+        assert "(symbol#" in plan.split("PartitionFilters")[1]  # a fit reads its own instrument's file only
     finally:
         spark.conf.unset("epimarket.output.dir")
 
