@@ -58,8 +58,7 @@ def state_daily(case_steps: DataFrame, death_steps: DataFrame) -> DataFrame:
 
     Inputs are per-line steps (see ``us_case_steps``) carrying ``province``.
     Both sides are aggregated (with map-side partial sums) on (date,
-    province) before the join, so the join sees one row per key per side and
-    reuses the aggregation's partitioning.
+    province) before the join, so the join sees one row per key per side.
     """
     cases = _sums(case_steps, ["date", "province"],
                   "sum_total_cases_us", "sum_new_cases_us")
