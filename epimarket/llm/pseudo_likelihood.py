@@ -1,16 +1,21 @@
 """Scoring documents by how well a small network predicts each word from both sides.
 
-A word is masked and predicted from the two words before and the two after it.
+A word is masked and predicted from the two tokens before and the two after it.
 The sum of these conditional log-probabilities is the text's pseudo-likelihood.
-The network is trained in the tasks over all documents: every partition
-improves the common weights on its own texts, and the results are averaged by
-their number of words.
+Every word that the corpus has often enough is a token; any other is spelled in
+shorter pieces, so no two words look the same and gibberish costs what it takes
+to spell. The network is trained in the tasks over all documents: every
+partition improves the common weights on its own texts, and the results are
+averaged by their number of tokens.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from copy import copy
+from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,175 +25,249 @@ from pyspark.sql import functions as F
 from epimarket.llm.texts import per_batch, read_table
 
 SIDE = 2
+PIECE = 4
+BYTES = 512
 SCORE_FIELDS = {"n_tokens": "long", "n_unknown": "long", "log_likelihood": "double"}
 
 
 class WindowNetwork:
-    """Embeddings per side position, one hidden layer, and a two-level softmax (word class, word in class).
+    """Token embeddings, a mixing matrix per side position, one hidden layer, and a binary tree with a leaf per token.
 
-    Token 0 is any word outside the vocabulary; ``classes**2`` tokens in all.
-    The token after the last stands for the space beyond a text's ends.
+    A token's probability is the product of the turns on the way to its leaf.
+    The tree is a Huffman tree for tokens numbered by falling frequency, so
+    the work for a word grows with the logarithm of the vocabulary. The token
+    after the last stands for the space beyond a text's ends.
     """
 
-    def __init__(self, classes: int = 24, width: int = 12, weights: np.ndarray | None = None):
-        self.classes, self.width, self.tokens = classes, width, classes * classes
-        shapes = {"sides": (2 * SIDE, self.tokens + 1, width), "top": (width + 1, classes),
-                  "within": (classes, width + 1, classes)}
-        sizes = [int(np.prod(s)) for s in shapes.values()]
-        if weights is None:
-            weights = np.random.default_rng(1).normal(0, 0.1, sum(sizes))
-            weights[sizes[0]:] = 0
-        self.weights = np.array(weights, np.float32)
-        self.parts = {}
-        for (name, shape), size, end in zip(shapes.items(), sizes, np.cumsum(sizes)):
-            self.parts[name] = self.weights[end - size:end].reshape(shape)  # views, so updates reach weights
-
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        """Hidden layer, one column per word and a constant last row, from the tokens around (one row per word)."""
-        total = self.parts["sides"][0][around[:, 0]]
-        for k in range(1, 2 * SIDE):
-            total += self.parts["sides"][k][around[:, k]]
-        out = np.ones((self.width + 1, len(around)), np.float32)
-        np.tanh(total.T, out=out[:-1])
-        return out
-
-    def _by_class(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-        """The order that sorts tokens by class, and each class with its place in that order."""
-        of = (tokens // self.classes).astype(np.int16)
-        ends = np.cumsum(np.bincount(of, minlength=self.classes)).tolist()
-        return np.argsort(of, kind="stable"), [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
-
-    @staticmethod
-    def _chosen(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Log-probability of one row in each column."""
-        logits -= logits.max(0)
-        picked = logits[rows, np.arange(len(rows))]
-        return picked - np.log(np.exp(logits, out=logits).sum(0))
+    def __init__(self, tokens: int, width: int = 12):
+        self.tokens, self.width = tokens, width
+        self.parent, self.turn = self._tree(tokens)
+        self.weights = np.random.default_rng(1).normal(0, 0.3, (2 * tokens + 2 * SIDE * (width + 1), width + 1)).astype(np.float32)
+        self.weights[tokens + 1:2 * tokens] = 0
 
     @staticmethod
-    def _misses(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Slope of the chosen rows' log-probabilities in the logits."""
-        logits -= logits.max(0)
-        np.exp(logits, out=logits)
-        logits /= -logits.sum(0)
-        logits[rows, np.arange(len(rows))] += 1
-        return logits
-
-    def log_probabilities(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
+    def _tree(tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """Parent of each node and the turn (+1 or -1) that leads to it; leaves come first and the root last."""
+        weight = (1 / np.arange(1.0, tokens + 1)).tolist()
+        parent, turn = np.zeros(2 * tokens - 1, np.int32), np.ones(2 * tokens - 1, np.float32)
+        leaf, inner = tokens - 1, tokens
+        for node in range(tokens, 2 * tokens - 1):
+            total = 0.0
+            for side in (1, -1):
+                if leaf >= 0 and (inner >= node or weight[leaf] <= weight[inner]):
+                    child, leaf = leaf, leaf - 1
+                else:
+                    child, inner = inner, inner + 1
+                parent[child], turn[child] = node, side
+                total += weight[child]
+            weight.append(total)
+        return parent, turn
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings around each token, side by side, and the hidden layer with a constant last column."""
+        beside = self.weights[around].reshape(len(around), -1)
+        out = np.tanh(beside @ self.weights[2 * self.tokens:])
+        out[:, -1] = 1
+        return beside, out
+
+    def _turns(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All turns on the ways to the tokens: which token, the weights' row of the inner node, and the turn."""
+        rows, node, root, found = np.arange(len(tokens)), tokens, 2 * self.tokens - 2, []
+        while len(rows):
+            above = self.parent[node]
+            found.append((rows, above + 1, self.turn[node]))
+            on = above != root
+            rows, node = rows[on], above[on]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def log_probabilities(self, tokens: np.ndarray, around: np.ndarray, batch: int = 4096) -> np.ndarray:
         """Log-probability of each token given those around it."""
-        order, classes = self._by_class(tokens)
-        tokens, h = tokens[order], self.hidden(around.T[:, order].T)
-        found = self._chosen(self.parts["top"].T @ h, tokens // self.classes).astype(np.float64)
-        for c, own in classes:
-            found[own] += self._chosen(self.parts["within"][c].T @ h[:, own], tokens[own] - c * self.classes)
-        out = np.empty_like(found)
-        out[order] = found
+        out = np.zeros(len(tokens))
+        for at in range(0, len(tokens), batch):
+            own = tokens[at:at + batch]
+            rows, nodes, turns = self._turns(own)
+            h = self._hidden(around[at:at + batch])[1]
+            z = turns * np.einsum("ij,ij->i", self.weights.take(nodes, 0), h.take(rows, 0))
+            out[at:at + batch] = np.bincount(rows, -np.log(1 + np.exp(np.minimum(-z, 80))), len(own))
         return out
 
-    def gradient(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Slope of the mean log-probability in all weights."""
-        into = WindowNetwork(self.classes, self.width, np.zeros_like(self.weights))
-        slope, parts = into.weights, into.parts
-        order, classes = self._by_class(tokens)
-        tokens, around = tokens[order], around.T[:, order].T
-        h = self.hidden(around)
-        miss = self._misses(self.parts["top"].T @ h, tokens // self.classes)
-        parts["top"][:] = h @ miss.T
-        back = self.parts["top"] @ miss
-        for c, own in classes:
-            miss = self._misses(self.parts["within"][c].T @ h[:, own], tokens[own] - c * self.classes)
-            parts["within"][c] = h[:, own] @ miss.T
-            back[:, own] += self.parts["within"][c] @ miss
-        back = (back * (1 - h * h))[:-1].astype(np.float64)
-        for k in range(2 * SIDE):
-            at = around[:, k].astype(np.intp)
-            for d in range(self.width):
-                parts["sides"][k, :, d] = np.bincount(at, back[d], self.tokens + 1)
-        return slope / len(tokens)
-
-    def learn(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.15, batch: int = 8192) -> int:
-        """Adagrad steps over blocks of (tokens, around); returns the number of tokens seen."""
-        squares, seen = np.full_like(self.weights, 1e-7), 0
+    def gradient(self, tokens: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope of the mean log-probability: the rows of the weights that it touches, and their slopes."""
+        rows, nodes, turns = self._turns(tokens)
+        beside, h = self._hidden(around)
+        at_nodes, at_rows = self.weights.take(nodes, 0), h.take(rows, 0)
+        miss = turns / (1 + np.exp(np.minimum(turns * np.einsum("ij,ij->i", at_nodes, at_rows), 80)))
+        back = self._sums(rows, at_nodes * miss[:, None], len(tokens)) * (1 - h * h)
+        mix = self.weights[2 * self.tokens:]
+        touched = np.concatenate([around.ravel(), nodes])
+        slopes = np.concatenate([(back @ mix.T).reshape(-1, self.width + 1), at_rows * miss[:, None]])
+        place = np.zeros(2 * self.tokens, np.int32)
+        place[touched] = 1
+        found = np.flatnonzero(place)
+        place[found] = np.arange(len(found))
+        return (np.append(found, np.arange(2 * self.tokens, len(self.weights))),
+                np.concatenate([self._sums(place[touched], slopes, len(found)), beside.T @ back]) / len(tokens))
+
+    @staticmethod
+    def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+        """Sums of the rows of ``values`` by group."""
+        return np.stack([np.bincount(groups, column, count) for column in values.T], 1).astype(np.float32)
+
+    def learn(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.15,
+              batch: int = 8192) -> tuple[int, np.ndarray]:
+        """Adagrad steps over blocks of (tokens, around); returns the number of tokens seen and the rows changed."""
+        squares, seen = np.zeros_like(self.weights), 0
         for number, (tokens, around) in enumerate(blocks):
             order = np.random.default_rng(number).permutation(len(tokens))
-            for rows in np.array_split(order, max(1, len(order) // batch)) if len(order) else ():
-                slope = self.gradient(tokens[rows], around.T[:, rows].T)
-                squares += slope * slope
-                self.weights += rate * slope / np.sqrt(squares)
+            for own in np.array_split(order, -(-len(order) // batch)) if len(order) else ():
+                rows, slope = self.gradient(tokens[own], around[own])
+                total = squares[rows] + slope * slope
+                squares[rows] = total
+                self.weights[rows] += rate * slope / np.sqrt(total + 1e-7)
             seen += len(tokens)
-        return seen
+        return seen, np.flatnonzero(squares.any(1))
+
+
+class Block(NamedTuple):
+    """Tokens of some whole texts: the tokens around each, its text's number, and each text's words and spelled words."""
 
+    tokens: np.ndarray
+    around: np.ndarray
+    text: np.ndarray
+    words: np.ndarray
+    spelled: np.ndarray
 
-def token_blocks(texts: Iterable[str | None], vocabulary: dict[str, int], beyond: int,
-                 block: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
-    """Whole texts in blocks of about ``block`` words: tokens, tokens around each, and each text's length."""
-    edge = np.full(SIDE, beyond, np.int32)
-    parts, lengths, size = [edge], [], 0
 
-    def packed() -> tuple[np.ndarray, np.ndarray, list[int]]:
-        row = np.concatenate(parts)
+def spell(word: str, vocabulary: dict[str, int]) -> list[int]:
+    """Tokens of a word outside the vocabulary: pieces of four letters, and the bytes of those that are rare too.
+
+    A piece that the word goes on after is marked with a space. The tokens of
+    single bytes follow the vocabulary, those that end a word last.
+    """
+    out, first_byte = [], len(vocabulary)
+    for at in range(0, len(word), PIECE):
+        piece, last = word[at:at + PIECE], at + PIECE >= len(word)
+        token = vocabulary.get(piece if last else piece + " ")
+        if token is None:
+            out += [first_byte + b for b in piece.encode("utf-8", "replace")]
+            out[-1] += 256 * last
+        else:
+            out.append(token)
+    return out
+
+
+def token_blocks(texts: Iterable[str | None], vocabulary: dict[str, int], block: int = 1 << 17) -> Iterator[Block]:
+    """Whole texts in blocks of about ``block`` words.
+
+    A piece of a spelled word sees the pieces before it, but after it only what
+    follows the word, so that the pieces' probabilities multiply to the word's.
+    """
+    beyond = len(vocabulary) + BYTES
+    edge, known = [None] * SIDE, {}
+
+    def packed(words: list[str | None], lengths: list[int]) -> Block:
+        ids = np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words))
+        ids[np.fromiter((w is None for w in words), bool, len(words))] = beyond
+        text = np.repeat(np.arange(len(lengths) + 1), np.array([SIDE, *(n + SIDE for n in lengths)])) - 1
+        rare, pieces = np.flatnonzero(ids < 0), []
+        for word in map(words.__getitem__, rare.tolist()):
+            if word not in known:
+                if len(known) > 200_000:
+                    known.clear()
+                known[word] = spell(word, vocabulary)
+            pieces.append(known[word])
+        sizes = np.ones(len(ids), np.int64)
+        sizes[rare] = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        row, after = np.repeat(ids, sizes), np.repeat(np.cumsum(sizes), sizes)
+        row[row < 0] = np.fromiter(chain.from_iterable(pieces), np.int32)
         at = np.flatnonzero(row != beyond)
-        return row[at], np.stack([row[at + k] for k in range(-SIDE, SIDE + 1) if k]).T, lengths
+        around = np.stack([row[at + k] for k in range(-SIDE, 0)] + [row[after[at] + k] for k in range(SIDE)], 1)
+        return Block(row[at], around, np.repeat(text, sizes)[at], np.array(lengths),
+                     np.bincount(text[rare], minlength=len(lengths)))
 
+    words, lengths = [*edge], []
     for text in texts:
-        words = (text or "").lower().split()
-        parts += [np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words)), edge]
-        lengths.append(len(words))
-        size += len(words)
-        if size >= block:
-            yield packed()
-            parts, lengths, size = [edge], [], 0
+        own = (text or "").lower().split()
+        words += own
+        words += edge
+        lengths.append(len(own))
+        if len(words) >= block:
+            yield packed(words, lengths)
+            words, lengths = [*edge], []
     if lengths:
-        yield packed()
+        yield packed(words, lengths)
 
 
-def common_words(docs: DataFrame, count: int) -> dict[str, int]:
-    """Token numbers, from 1 on, of the most frequent lower-cased words of all texts.
+def common_words(docs: DataFrame, least: int = 100) -> dict[str, int]:
+    """Token numbers, by falling frequency, of all lower-cased words that the texts have ``least`` times or more.
 
-    Counted with a mergeable frequent-items sketch, so memory stays fixed however many words there are.
+    Rarer words count towards the pieces that ``spell`` cuts them into, which
+    become tokens by the same rule. Counts are exact, and the vocabulary grows
+    with the corpus.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {count}, 50000)").alias("top")).first()["top"] or []
-    return {item["item"]: i + 1 for i, item in enumerate(top)}
-
-
-def train_network(docs: DataFrame, vocabulary: dict[str, int], classes: int = 24, rounds: int = 2) -> WindowNetwork:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(seen: Counter) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
+                                              ["word", "n"])
+
+        seen = Counter()
+        for batch in batches:
+            for value in batch.column("text"):
+                seen.update((value.as_py() or "").lower().split())
+                if len(seen) > 500_000:
+                    yield packed(seen)
+                    seen.clear()
+        yield packed(seen)
+
+    pieces = F.expr(f"transform(sequence(0, (length(word) - 1) div {PIECE}), i -> concat(substring(word, i * {PIECE} + 1, "
+                    f"{PIECE}), if((i + 1) * {PIECE} < length(word), ' ', '')))")
+    tokens = (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .select(F.explode(F.when(F.col("n") >= least, F.array("word")).otherwise(pieces)).alias("token"), "n")
+              .groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+              .orderBy(F.desc("n"), "token").select("token").toArrow())
+    return {token: i for i, token in enumerate(tokens["token"].to_pylist())}
+
+
+def train_network(docs: DataFrame, vocabulary: dict[str, int], rounds: int = 2) -> WindowNetwork:
     """Train on every text once: each round takes its share of the documents and starts from the last average.
 
-    The averages are grouped sums with one group per weight, so the Spark
-    driver receives one set of weights a round, whatever the number of tasks.
+    The averages are grouped sums with one group per row of weights, taken over
+    the tasks that changed the row, so the Spark driver receives one set of
+    weights a round, whatever the number of tasks.
     """
-    network = WindowNetwork(classes)
+    network = WindowNetwork(len(vocabulary) + BYTES)
+    columns = [f"w{i}" for i in range(network.width + 1)]
     for turn in range(rounds):
-        start = network.weights
-
-        def improve(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(classes, weights=start)
+        def improve(batches: Iterator[pa.RecordBatch], network=network) -> Iterator[pa.RecordBatch]:
+            own = copy(network)
+            own.weights = network.weights.copy()
             texts = (value.as_py() for batch in batches for value in batch.column("text"))
-            seen = own.learn((tokens, around) for tokens, around, _ in token_blocks(texts, vocabulary, own.tokens))
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.weights], pa.list_(pa.float32()))],
-                                                 ["seen", "weights"])
+            seen, rows = own.learn((b.tokens, b.around) for b in token_blocks(texts, vocabulary))
+            for some in np.array_split(rows, len(rows) // 10_000 + 1):
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(np.full(len(some), seen)),
+                                                  *map(pa.array, own.weights[some].T.copy())], ["place", "seen", *columns])
 
         averages = (docs.filter(F.pmod(F.coalesce(F.xxhash64("text"), F.lit(0)), F.lit(rounds)) == turn).select("text")
-                    .mapInArrow(improve, "seen long, weights array<float>")
-                    .select("seen", F.posexplode("weights").alias("place", "weight"))
-                    .groupBy("place").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"))
-                    .toPandas().sort_values("place"))
-        if len(averages):
-            network = WindowNetwork(classes, weights=averages["weight"].to_numpy())
+                    .mapInArrow(improve, "place long, seen long, " + ", ".join(f"{c} float" for c in columns))
+                    .groupBy("place").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c)
+                                            for c in columns]).toArrow())
+        network = copy(network)
+        network.weights = network.weights.copy()
+        network.weights[averages["place"].to_numpy()] = np.stack([averages[c].to_numpy() for c in columns], 1)
     return network
 
 
 def score_likelihood(docs: DataFrame, network: WindowNetwork, vocabulary: dict[str, int]) -> DataFrame:
-    """``doc_id``, SCORE_FIELDS and ``mean_log_likelihood`` (null without words), one row per row of ``docs``."""
+    """``doc_id``, SCORE_FIELDS and ``mean_log_likelihood`` (null without words), one row per row of ``docs``.
+
+    ``n_tokens`` counts words, ``n_unknown`` those among them that are spelled in
+    pieces, and the mean is taken over words.
+    """
     def make():
         def score(texts):
-            for tokens, around, lengths in token_blocks(texts, vocabulary, network.tokens, 1 << 15):
-                of = np.repeat(np.arange(len(lengths)), lengths)
-                total = np.bincount(of, network.log_probabilities(tokens, around), len(lengths))
-                unknown = np.bincount(of, tokens == 0, len(lengths)).astype(int)
-                yield from zip(lengths, unknown.tolist(), total.tolist())
+            for b in token_blocks(texts, vocabulary, 1 << 15):
+                total = np.bincount(b.text, network.log_probabilities(b.tokens, b.around), len(b.words))
+                yield from zip(b.words.tolist(), b.spelled.tolist(), total.tolist())
         return score
 
     return (docs.select("doc_id", per_batch(make, SCORE_FIELDS).alias("s")).select("doc_id", "s.*")
@@ -198,6 +277,5 @@ def score_likelihood(docs: DataFrame, network: WindowNetwork, vocabulary: dict[s
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of ``documents``."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    network = WindowNetwork()
-    vocabulary = common_words(docs, network.tokens - 1)
+    vocabulary = common_words(docs)
     return score_likelihood(docs, train_network(docs, vocabulary), vocabulary)

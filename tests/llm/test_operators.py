@@ -165,9 +165,9 @@ def test_network_probabilities_sum_to_one_and_prefer_real_order(spark):
     line = " ".join(WORDS[:12])
     table = spark.createDataFrame([(i, " ".join([line] * 30), "", "", "") for i in range(40)], SCHEMA)
     words = pseudo_likelihood.common_words(table, 15)
-    network = pseudo_likelihood.train_network(table, words, classes=4)
+    network = pseudo_likelihood.train_network(table, words)
     around = np.array([[1, 2, 3, 4]])
-    assert abs(sum(np.exp(network.log_probabilities(np.array([k]), around))[0] for k in range(16)) - 1) < 1e-4
+    assert abs(sum(np.exp(network.log_probabilities(np.array([k]), around))[0] for k in range(network.tokens)) - 1) < 1e-4
     mixed = line.split()
     RANDOM.shuffle(mixed)
     test = spark.createDataFrame([(1, line, "", "", ""), (2, " ".join(mixed), "", "", ""), (3, None, "", "", "")], SCHEMA)
@@ -175,6 +175,19 @@ def test_network_probabilities_sum_to_one_and_prefer_real_order(spark):
     assert scores[1] > scores[2] and scores[3] is None
 
 
+def test_vocabulary_grows_with_the_corpus_and_rare_words_are_spelled(spark):
+    texts = [" ".join(WORDS) + " rarely" * (i == 0) for i in range(20)]
+    table = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts * 2)], SCHEMA)
+    words = pseudo_likelihood.common_words(table, 20)
+    assert set(WORDS) <= set(words) and "rarely" not in words
+    network = pseudo_likelihood.train_network(table, words)
+    # Made-up gibberish: both texts have one word outside the vocabulary.
+    test = spark.createDataFrame([(1, "rarely", "", "", ""), (2, "xqzvwkjxqzvwkj" * 3, "", "", "")], SCHEMA)
+    short, long = pseudo_likelihood.score_likelihood(test, network, words).orderBy("doc_id").collect()
+    assert (short.n_tokens, short.n_unknown, long.n_tokens, long.n_unknown) == (1, 1, 1, 1)
+    assert long.log_likelihood < 2 * short.log_likelihood < 0
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     # Invented insults stand in for real ones.
     made = [(i, ". ".join([prose(8), "you zorgface" if i % 4 == 0 else prose(3), prose(8)]), "", "", "") for i in range(200)]
