@@ -23,7 +23,7 @@ _FACTORS = np.random.default_rng(8).integers(1, 2**63, WINDOW, dtype=np.uint64)
 SIGNAL_FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_lines": "long",
                  "n_dup_lines": "long", "n_repeat_words": "long"}
 
-# Signal: expression, least distance between the median and a usual extreme.
+# Signal: expression, least distance between the median and a quartile.
 # The floor keeps a group of near-identical documents from dropping ordinary ones.
 RATES = {
     "word_length": ("word_chars / n_words", 1.0),
@@ -65,8 +65,11 @@ def text_signals(text: str | None) -> tuple[int, ...]:
 
 
 def _usual_range(sketch: Column, floor: float, width: float) -> Column:
-    """Lowest and highest usual value: ``width`` times the distance from the median to the 5 % tails."""
-    q = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)))
+    """Lowest and highest usual value: ``width`` times the distance from the median to the quartiles.
+
+    Quartiles stay where they are until a quarter of a group is junk, so junk does not widen its own range.
+    """
+    q = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     low = q[1] - width * F.greatest(q[1] - q[0], F.lit(floor))
     high = q[1] + width * F.greatest(q[2] - q[1], F.lit(floor))
     return F.struct(low.alias("low"), high.alias("high"))

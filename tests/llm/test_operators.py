@@ -64,6 +64,13 @@ def test_quality_signals_and_outliers(spark, docs, rows):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_junk_does_not_widen_the_usual_range(spark):
+    # Made-up junk: a tenth of the texts with a symbol after every word.
+    made = [(i, " ".join(w + "#" * (i % 10 == 0) for w in prose(80).split()), "en", "s", "") for i in range(300)]
+    for r in quality.adaptive_quality(spark.createDataFrame(made, SCHEMA)).collect():
+        assert r.kept == (r.doc_id % 10 != 0)
+
+
 def test_language_codes_on_held_out_texts(spark):
     letters = {"x": "abcde", "y": "fghij", "z": "klmno"}
     made = [(i, " ".join("".join(RANDOM.choices(letters[l], k=4)) for _ in range(12)), l, "s", "")
