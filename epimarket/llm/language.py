@@ -4,7 +4,8 @@ Each language gets a codeword of +1 and -1 bits. One linear classifier per bit
 learns, from hashed character n-grams, which half of the languages a text
 belongs to. A text takes the language whose codeword costs least over all
 bits, each bit weighted by how reliable its classifier is for that language;
-a narrow win marks the text as ambiguous.
+a narrow win marks the text as ambiguous. A text that fits no language nearly as
+well as the training texts did is left undetermined.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 12
 _LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20
+# A bit that can't tell costs ln 2 = 0.69. Shorter texts have too few n-grams to be called foreign.
+_FAR = 0.3
+_LEAST_BYTES = 100
 
 PREDICTION_FIELDS = {"lang_pred": "string", "score": "double", "ambiguous": "boolean"}
 
@@ -80,6 +84,7 @@ class LanguageCodes:
     weights: np.ndarray
     bias: np.ndarray
     trust: np.ndarray
+    limit: np.ndarray
     margin: float = 0.05
 
     @classmethod
@@ -104,14 +109,24 @@ class LanguageCodes:
         right = (np.sign(profiles @ w + b) == bits).astype(np.float32)
         trust = np.stack([right[of == i].mean(0) for i in range(len(languages))]) if len(of) else np.ones(book.shape)
         trust = np.maximum(trust, 1e-3)
-        return cls(languages, book, w, b, trust / np.maximum(trust.sum(1, keepdims=True), 1e-9))
-
-    def decode(self, profile: np.ndarray) -> tuple[str, float, bool]:
-        """Language with the least weighted loss, its share of belief, and whether the win was narrow."""
+        trust /= np.maximum(trust.sum(1, keepdims=True), 1e-9)
+        loss = (trust[of] * np.logaddexp(0, -bits * (profiles @ w + b))).sum(1)
+        limit = np.array([np.quantile(loss[of == i], 0.99) for i in range(len(languages))]) + _FAR
+        return cls(languages, book, w, b, trust, limit)
+
+    def decode(self, profile: np.ndarray, may_reject: bool = True) -> tuple[str, float, bool]:
+        """Language with the least weighted loss, its share of belief, and whether the win was narrow.
+
+        Undetermined if the loss is far above that of the training texts for
+        every language. A model of one language has nothing to compare with and
+        rejects nothing.
+        """
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
         output = profile @ self.weights + self.bias
         loss = (self.trust * np.logaddexp(0, -self.book * output)).sum(1)
+        if may_reject and (loss > self.limit).all():
+            return UNDETERMINED, 0.0, True
         order = np.argsort(loss, kind="stable")
         belief = np.exp(-self.book.shape[1] * (loss - loss[order[0]]))
         return (self.languages[order[0]], float(1 / belief.sum()),
@@ -145,13 +160,14 @@ def predict_languages(docs: DataFrame, model: LanguageCodes | None, column: str
     """``docs`` with a struct column ``column`` of PREDICTION_FIELDS, one row per row.
 
     Only the text is looked at. A null or empty text, or one without a letter,
-    is ``und`` with score 0, and so is every text when there is no model.
+    is ``und`` with score 0, and so are a text in none of the model's languages
+    and every text when there is no model.
     """
     def make():
         def predict(text: str | None) -> tuple:
             if model is None or not has_letter(text):
                 return UNDETERMINED, 0.0, True
-            return model.decode(ngram_profile(text))
+            return model.decode(ngram_profile(text), len(text.encode("utf-8", "replace")) >= _LEAST_BYTES)
         return predict
 
     return docs.withColumn(column, per_text(make, PREDICTION_FIELDS))
@@ -168,9 +184,13 @@ def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in an identifiable language, with the columns of ``docs``.
 
-    Rejected are texts without a letter (null and empty ones too) and, when the
-    table has labels to learn from, none besides: an ambiguous text is kept.
+    Rejected are texts without a letter (null and empty ones too) and those in
+    none of the languages that the table has labels for. A table without labels
+    says nothing about languages, so all its texts with letters stay. An
+    ambiguous text is kept.
     """
+    model = fit_languages(docs.filter(~held_out(3, 1)))
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = spare_name(docs, "language")
-    return (predict_languages(docs, fit_languages(docs.filter(~held_out(3, 1))), found)
-            .filter(F.col(found)["lang_pred"] != UNDETERMINED).drop(found))
+    return predict_languages(docs, model, found).filter(F.col(found)["lang_pred"] != UNDETERMINED).drop(found)

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epimarket.llm import (
@@ -81,6 +82,18 @@ def test_language_codes_on_held_out_texts(spark):
         assert r.language.lang_pred == ("und" if r.doc_id >= 100 else r.lang) and 0 <= r.language.score <= 1
 
 
+def test_only_texts_in_no_known_language_are_rejected(spark):
+    letters = {"x": "abcde", "y": "fghij", "z": "klmno"}
+    made = [(i, " ".join("".join(RANDOM.choices(letters[l], k=4)) for _ in range(40)), l, "s", "")
+            for i in range(90) for l in [sorted(letters)[i % 3]]]
+    made += [(100, "12 !", None, "s", ""), (101, None, None, "s", ""), (102, "\u0436\u0449\u044f \u044e\u0448 " * 40, None, "s", "")]
+    table = spark.createDataFrame(made, SCHEMA)
+    kept = {r.doc_id for r in language.keep_identified(spark, table, "").collect()}
+    assert kept == set(range(90))
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_identified(spark, unlabelled, "").collect()} == {*range(90), 102}
+
+
 @pytest.mark.parametrize("limit", [16 << 20, 300])
 def test_leaks_match_brute_force_whole_and_in_parts(spark, docs, rows, limit):
     items = [(1, " ".join(WORDS[3:20])), (2, "Two, WORDS!"), (3, None), (4, ""), (5, " ".join(WORDS[10:30])), (5, " ".join(WORDS[10:30]))]
