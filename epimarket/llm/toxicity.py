@@ -20,7 +20,8 @@ from epimarket.llm.texts import hashed_share, held_out, per_text, read_table
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
-SCORE_FIELDS = {"score": "double", "predicted": "int", "toxic_sentences": "long", "worst_sentence": "string"}
+SCORE_FIELDS = {"score": "double", "predicted": "int", "toxic_sentences": "long", "worst_sentence": "string",
+                "positions": "array<long>", "scores": "array<double>", "sentences": "array<string>"}
 
 
 def word_marks(word: str) -> tuple[str, ...]:
@@ -100,21 +101,35 @@ class SentenceModel:
         return cls({m: float(theta[i]) for m, i in marks.items() if abs(theta[i]) > 1e-3}, float(theta[-1]))
 
     def scorer(self):
-        """The function from a text to its SCORE_FIELDS."""
+        """The function from a text to its SCORE_FIELDS.
+
+        A toxic text gets all sentences that are toxic by themselves, in order.
+        If only many weak ones together make it toxic, it gets the likeliest of
+        them, as many as it takes.
+        """
         logits = _WordLogits(self.weights)
 
-        def score(text: str | None) -> tuple[float, int, int, str | None]:
-            clean, worst, where, toxic = 1 - self.leak, 0.0, None, 0
+        def score(text: str | None) -> tuple:
+            clean, found = 1 - self.leak, []
             if text and any(map(logits.__getitem__, set(_WORD.findall(text.lower())))):
-                for sentence in _SENTENCE.findall(text):
-                    known = [x for x in map(logits.__getitem__, set(_WORD.findall(sentence.lower()))) if x]
+                for sentence in _SENTENCE.finditer(text):
+                    known = [x for x in map(logits.__getitem__, set(_WORD.findall(sentence[0].lower()))) if x]
                     if known:
                         p = 1 / (1 + exp(-max(-30.0, min(30.0, self.bias + sum(known)))))
-                        clean, toxic = clean * (1 - p), toxic + (p >= 0.5)
-                        if p > worst:
-                            worst, where = p, sentence
+                        clean *= 1 - p
+                        found.append((p, sentence.start() + len(sentence[0]) - len(sentence[0].lstrip()), sentence[0].strip()))
             score = 1 - clean
-            return score, int(score >= 0.5), toxic, where.strip() if worst >= 0.5 else None
+            if score < 0.5:
+                return score, 0, 0, None, [], [], []
+            found.sort(key=lambda x: -x[0])
+            toxic = enough = sum(p >= 0.5 for p, *_ in found)
+            if not toxic:
+                left = 1 - self.leak
+                while left > 0.5 and enough < len(found):
+                    left *= 1 - found[enough][0]
+                    enough += 1
+            scores, positions, sentences = zip(*sorted(found[:enough], key=lambda x: x[1]))
+            return score, 1, toxic, found[0][2], positions, scores, sentences
 
         return score
 
@@ -136,8 +151,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000) ->
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
-    """``doc_id`` and SCORE_FIELDS, one row per row of ``docs``; other columns are ignored."""
-    return docs.select("doc_id", per_text(model.scorer, SCORE_FIELDS).alias("s")).select("doc_id", "s.*")
+    """Scores and offending sentences of every document, one row per row of ``docs``; other columns are ignored.
+
+    ``offending`` has the position (in characters, from 0), score and text of
+    each sentence that makes the document toxic, and ``worst_sentence`` the
+    likeliest one. ``toxic_sentences`` counts those that are toxic by themselves.
+    """
+    offending = F.arrays_zip(F.col("s.positions").alias("position"), F.col("s.scores").alias("score"),
+                             F.col("s.sentences").alias("sentence"))
+    return (docs.select("doc_id", per_text(model.scorer, SCORE_FIELDS).alias("s"))
+            .select("doc_id", "s.score", "s.predicted", "s.toxic_sentences", "s.worst_sentence", offending.alias("offending")))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,4 +168,5 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").filter(~held_out(5, 0))
     return (score_toxicity(docs, fit_toxicity(docs, labels))
-            .select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted", "toxic_sentences", "worst_sentence"))
+            .select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted", "toxic_sentences", "worst_sentence",
+                    "offending"))

@@ -181,6 +181,19 @@ def test_repeated_lines_go_from_later_documents_only(docs, rows):
     assert texts[1] == (None, 0) and texts[2] == ("", 0)
 
 
+def test_all_offending_sentences_are_located(spark):
+    # Invented insults with made-up weights: one is toxic by itself, the other only several times.
+    model = toxicity.SentenceModel({"zorgface": 4.0, "blip": 1.5}, -2.0)
+    texts = ["You zorgface! All is well.\n Such a zorgface.", "A blip. So what. The blip? Blip", "A blip."]
+    table = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    strong, weak, clean = toxicity.score_toxicity(table, model).orderBy("doc_id").collect()
+    assert [(x.position, x.sentence) for x in strong.offending] == [(0, "You zorgface"), (28, "Such a zorgface")]
+    assert strong.toxic_sentences == 2 and all(x.score > 0.8 for x in strong.offending)
+    assert weak.predicted == 1 and weak.toxic_sentences == 0
+    assert [(x.position, x.sentence) for x in weak.offending] == [(0, "A blip"), (17, "The blip")]
+    assert clean.predicted == 0 and clean.offending == []
+
+
 def test_network_probabilities_sum_to_one_and_prefer_real_order(spark):
     line = " ".join(WORDS[:12])
     table = spark.createDataFrame([(i, " ".join([line] * 30), "", "", "") for i in range(40)], SCHEMA)
