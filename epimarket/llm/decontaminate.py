@@ -8,6 +8,7 @@ come from. A benchmark beyond the size one task may hold is handled in parts.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -90,14 +91,8 @@ def _covered(spans: Column) -> Column:
             F.greatest(acc["end"], s["end"]).alias("end")), lambda acc: acc["n"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_index_bytes: int = 16 << 20) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with n_words, spans, n_hit and items, one row per row.
-
-    ``spans`` are ranges of covered words (end excluded), ``items`` the sorted
-    ids of benchmark items (``item_id``, ``text``) with a window in the text.
-    An item shorter than ten words is one window; null texts have no words;
-    repeated items count once; an item without an id marks words but is not
-    listed. An empty benchmark finds nothing.
+def scan_leaks(docs: DataFrame, benchmark: DataFrame, column: str, max_index_bytes: int) -> DataFrame:
+    """``docs`` with a struct ``column`` of n_words, spans (which may overlap) and items, one row per row.
 
     At most ``max_index_bytes`` of benchmark text is indexed and broadcast at a
     time. A larger benchmark is cut into parts by a hash of the item, each part
@@ -106,29 +101,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_index_bytes: int = 16
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // max_index_bytes) or 1
-    base = docs.select("doc_id", "text")
+    s = F.col(column)
 
     def scanned(part: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else items
         index = WindowIndex([tuple(r) for r in own.distinct().collect()])
-        return (base.withColumn("s", per_text(lambda: index.scan, SCAN_FIELDS))
-                .select("doc_id", "text", F.col("s.n_words").alias("n_words"),
-                        F.arrays_zip(F.col("s.starts").alias("start"), F.col("s.ends").alias("end")).alias("spans"),
-                        F.col("s.items").alias("items")))
+        return (docs.withColumn(column, per_text(lambda: index.scan, SCAN_FIELDS))
+                .withColumn(column, F.struct(
+                    s["n_words"].alias("n_words"),
+                    F.arrays_zip(s["starts"].alias("start"), s["ends"].alias("end")).alias("spans"),
+                    s["items"].alias("items"))))
 
     found = scanned(0)
-    if parts > 1:
-        key = ["doc_id", F.xxhash64("text").alias("text_hash")]
-        hits = [scanned(p).filter(F.size("spans") > 0).select(*key, "spans", "items").distinct().checkpoint()
-                for p in range(parts)]
-        merged = hits[0]
-        for more in hits[1:]:
-            merged = merged.union(more)
-        merged = merged.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(
-            F.flatten(F.collect_list("spans")).alias("all_spans"), F.flatten(F.collect_list("items")).alias("all_items"))
-        found = (found.join(merged, (F.col("of") == F.col("doc_id")) & (F.col("hash") == F.xxhash64("text")), "left")
-                 .select("doc_id", "text", "n_words", F.coalesce("all_spans", "spans").alias("spans"),
-                         F.array_distinct(F.coalesce("all_items", "items")).alias("items")))
+    if parts == 1:
+        return found
+    of, text_hash, merged = (spare_name(found, name) for name in ("of", "text_hash", "merged"))
+    hits = [scanned(p).filter(F.size(s["spans"]) > 0)
+            .select(F.col("doc_id").alias(of), F.xxhash64("text").alias(text_hash), s["spans"].alias("spans"),
+                    s["items"].alias("items")).distinct().checkpoint() for p in range(parts)]
+    every = reduce(DataFrame.union, hits).groupBy(of, text_hash).agg(F.struct(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")).alias(merged))
+    return (found.join(every, F.col(of).eqNullSafe(F.col("doc_id")) & (F.col(text_hash) == F.xxhash64("text")), "left")
+            .withColumn(column, F.struct(
+                s["n_words"].alias("n_words"), F.coalesce(F.col(merged)["spans"], s["spans"]).alias("spans"),
+                F.array_distinct(F.coalesce(F.col(merged)["items"], s["items"])).alias("items")))
+            .drop(of, text_hash, merged))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_index_bytes: int = 16 << 20) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with n_words, spans, n_hit and items, one row per row.
+
+    ``spans`` are ranges of covered words (end excluded), ``items`` the sorted
+    ids of benchmark items (``item_id``, ``text``) with a window in the text.
+    An item shorter than ten words is one window; null texts have no words;
+    repeated items count once; an item without an id marks words but is not
+    listed. An empty benchmark finds nothing.
+    """
+    found = scan_leaks(docs.select("doc_id", "text"), benchmark, "s", max_index_bytes).select("doc_id", "text", "s.*")
     return found.withColumns({"n_hit": _covered(F.col("spans")), "items": F.array_sort("items")})
 
 
@@ -148,38 +157,29 @@ def cut_leaks(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5,
     document of which ``drop_share`` or more is benchmark text is dropped
     whole. Other texts, null and empty ones too, stay as they are.
     """
-    items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // max_index_bytes) or 1
-    column = spare_name(docs, "cut")
-    for part in range(parts):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = WindowIndex([tuple(r) for r in own.distinct().collect()])
-        docs = (docs.withColumn(column, per_text(lambda index=index: cutter(index, drop_share),
-                                                 {"text": "string", "dropped": "boolean"}))
-                .filter(~F.col(column)["dropped"]).withColumn("text", F.col(column)["text"]).drop(column))
-        docs = docs.checkpoint() if part + 1 < parts else docs
-    return docs
-
-
-def cutter(index: WindowIndex, drop_share: float):
-    """The function from a text to (text without the indexed passages, whether to drop it whole)."""
-    def cut(text: str | None) -> tuple[str | None, bool]:
-        n_words, starts, ends, _ = index.scan(text)
-        if not starts:
-            return text, False
-        if sum(ends) - sum(starts) >= drop_share * n_words:
-            return text, True
-        raw = text.encode("utf-8", "replace")
-        letters = np.frombuffer(raw.translate(_FOLD), np.uint8) != 32
-        edges = np.diff(letters.astype(np.int8), prepend=np.int8(0))
-        word_starts = np.append(np.flatnonzero(edges == 1), len(raw))
-        kept, at = [], 0
-        for start, end in zip(starts, ends):
-            kept.append(raw[at:word_starts[start]])
-            at = word_starts[end]
-        return (b"".join(kept) + raw[at:]).decode("utf-8"), False
-    return cut
+    leaks, cut = spare_name(docs, "leaks"), spare_name(docs, "cut")
+    spans = F.col(leaks)["spans"]
+    hit = F.size(spans) > 0
+    return (scan_leaks(docs, benchmark, leaks, max_index_bytes)
+            .filter(~hit | (_covered(spans) < drop_share * F.col(leaks)["n_words"]))
+            .withColumn(cut, per_text(lambda: without_spans, {"text": "string"},
+                                      F.when(hit, F.struct(F.col("text").alias("text"), spans.alias("spans")))))
+            .withColumn("text", F.when(hit, F.col(cut)["text"]).otherwise(F.col("text"))).drop(leaks, cut))
+
+
+def without_spans(found: dict | None) -> tuple[str | None]:
+    """The text of ``found`` without the words in its spans; null for null."""
+    if found is None:
+        return (None,)
+    raw = found["text"].encode("utf-8", "replace")
+    letters = np.frombuffer(raw.translate(_FOLD), np.uint8) != 32
+    edges = np.diff(letters.astype(np.int8), prepend=np.int8(0))
+    word_starts = np.append(np.flatnonzero(edges == 1), len(raw))
+    kept, at = [], 0
+    for start, end in sorted((s["start"], s["end"]) for s in found["spans"]):
+        kept.append(raw[at:word_starts[start]])
+        at = max(at, word_starts[end])
+    return ((b"".join(kept) + raw[at:]).decode("utf-8"),)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -117,6 +117,17 @@ def test_leaks_match_brute_force_whole_and_in_parts(spark, docs, rows, limit):
     assert len(got) == len(rows) and all((r.n_words, r.n_hit, r["items"]) == want[r.doc_id] for r in got)
 
 
+def test_cutting_leaks_in_parts_equals_cutting_them_at_once(spark):
+    items = [(i, " ".join(WORDS[40 * i:40 * i + 14])) for i in range(6)] + [(9, " ".join(WORDS[5:19]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    own = " ".join(WORDS[300:330])
+    texts = [" ".join(t for _, t in items[:4]) + " " + own, own + " " + " ".join(WORDS[:19]), own, None, ""]
+    table = spark.createDataFrame([(i, t, "en", "s", "kept") for i, t in enumerate(texts)], SCHEMA)
+    for limit in (16 << 20, 100):
+        got = {r.doc_id: (r.text, r.text_hash) for r in decontaminate.cut_leaks(table, benchmark, 0.5, limit).collect()}
+        assert got == {1: (own + " ", "kept"), 2: (own, "kept"), 3: (None, "kept"), 4: ("", "kept")}
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     def shingles(text):
         words = (text or "").encode().lower().split()
