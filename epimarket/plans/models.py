@@ -1,54 +1,52 @@
 """Price models: one regression of close on the ten daily count features per instrument.
 
 The training set (resolved quotes joined with the daily features on date) is
-built once, split repeatably by a hash of symbol and date, and stored by
-instrument, so that a fit reads only its own instrument's file. Each
-instrument's model is an MLlib pipeline (vector assembler, then boosted
-trees or an elastic-net linear model); fits of different instruments run
-concurrently as separate Spark jobs. Scores for all instruments come from
-one grouped aggregate over the validation predictions.
-
-Saved models are filed by asset class, market (commodities only) and symbol,
-with a hash of the rows they were trained on. A rerun on the same data fits
-only the missing ones; a model of other rows is replaced.
+built once, split repeatably by a hash of symbol and date, and stored. Spark
+then deals whole instruments to tasks, each at most one row per count day, and
+a task fits boosted trees for one after the other. Scores for all instruments
+come from one grouped aggregate over the validation predictions.
+
+Models are kept as a table of tree nodes, filed by asset class, market and
+symbol, with a hash of the rows they were trained on. A rerun on the same data
+fits only the missing ones; a model of other rows is replaced.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from pyspark.ml import Pipeline, PipelineModel
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimarket.operators.boosting import NODE_FIELDS, TreeSettings, grow_trees, predict_trees
 from epimarket.operators.daily import FEATURES
 from epimarket.plans.context import Job
 from epimarket.plans.counts import FEATURES_CTE
 from epimarket.plans.quotes import QUOTES_CTE
-from epimarket.sources.store import path_exists
+from epimarket.sources.store import overwrite_table, scan_table
 
 # Boosted-tree settings of the price models: 20 trees of depth 5, 32 bins,
 # squared loss, step 0.1.
-GBT_PARAMS = {"maxIter": 20, "maxDepth": 5, "maxBins": 32, "lossType": "squared",
-              "stepSize": 0.1, "seed": 42}
+TREES = TreeSettings(trees=20, depth=5, bins=32, step=0.1)
 # The alternative linear model: elastic net with regularisation 0.2, mixing
 # 0.9, at most 20 iterations.
 LINEAR_PARAMS = {"maxIter": 20, "regParam": 0.2, "elasticNetParam": 0.9}
 # Rows whose hash of '42|symbol|date' sorts before 'c' train the model (about 75%).
 SPLIT_SALT = "42"
 SPLIT_CUTOFF = "c"
-# Concurrent model fits (each fit is a chain of small Spark jobs); the session
-# setting epimarket.models.parallelism overrides it.
+# Concurrent fits of the linear model (each is a chain of small Spark jobs);
+# the session setting epimarket.models.parallelism overrides it.
 MAX_PARALLEL_FITS = 8
 
-
-def _parallel_fits(spark: SparkSession) -> int:
-    return int(spark.conf.get("epimarket.models.parallelism", str(MAX_PARALLEL_FITS)))
-
+KEY = ["asset_class", "symbol"]
 SCORE_COLUMNS = ["asset_class", "symbol", "train_rows", "validate_rows", "r2", "rmse"]
+PREDICTION_SCHEMA = "asset_class string, symbol string, date date, close double, prediction double"
 
 
 def training_rows(quotes: DataFrame, features: DataFrame) -> DataFrame:
@@ -81,152 +79,157 @@ def split_train_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Fitting
+# Boosted-tree models
 
 
-def gbt_pipeline() -> Pipeline:
-    """Assembler plus boosted regression trees predicting close."""
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                            GBTRegressor(featuresCol="features", labelCol="close", **GBT_PARAMS)])
+class ModelStore:
+    """Saved boosted-tree models: one folder of tree nodes per asset class, market and symbol."""
 
+    SCHEMA = f"trained_on string, {NODE_FIELDS}, asset_class string, market string, symbol string"
 
-def linear_pipeline() -> Pipeline:
-    """Assembler plus elastic-net linear regression predicting close."""
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                            LinearRegression(featuresCol="features", labelCol="close",
-                                             **LINEAR_PARAMS)])
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
+    def nodes(self) -> DataFrame:
+        """The nodes of every saved model; empty when none is saved."""
+        return scan_table(self.spark, self.path, schema=self.SCHEMA)
 
-def model_path(models_root: str, asset_class: str, market: str | None, symbol: str) -> str:
-    """Where an instrument's model is saved: class, market (commodities), symbol."""
-    parts = [asset_class] + ([market] if asset_class == "commodities" and market else []) + [symbol]
-    return os.path.join(models_root, *parts)
+    def models(self) -> DataFrame:
+        """Asset class, symbol and ``trained_on`` of every saved model."""
+        return self.nodes().where("tree = 0 AND node = 1").select(*KEY, "trained_on")
 
+    def fit(self, rows: DataFrame, any_saved: bool = False) -> None:
+        """Fit and save a model for each instrument in ``rows`` (training rows) that has none of these very rows.
 
-PREDICTION_SCHEMA = "asset_class string, symbol string, date date, close double, prediction double"
+        With ``any_saved``, an instrument's saved model stays whatever rows it
+        was trained on. An instrument's folder is replaced as a whole.
+        """
+        content = F.sum(F.xxhash64("date", F.col("close") + F.lit(0.0), *FEATURES).cast("decimal(38,0)"))
+        found = rows.groupBy(*KEY).agg(F.sha1(content.cast("string")).alias("trained_on"))
+        missing = found.join(self.models(), KEY if any_saved else [*KEY, "trained_on"], "left_anti")
+        schema = f"asset_class string, market string, symbol string, trained_on string, {NODE_FIELDS}"
+
+        def fit_one(own: pd.DataFrame) -> pd.DataFrame:
+            own = own.sort_values(["date", "close"])
+            nodes = grow_trees(own[FEATURES].to_numpy(float), own["close"].to_numpy(float), TREES)
+            for place, name in enumerate(["asset_class", "market", "symbol", "trained_on"]):
+                nodes.insert(place, name, own[name].iloc[0])
+            return nodes
+
+        models = rows.join(missing, KEY).groupBy(*KEY).applyInPandas(fit_one, schema)
+        overwrite_table(models, self.path, partition_by=["asset_class", "market", "symbol"], dynamic=True)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (PREDICTION_SCHEMA's first columns and the features) of instruments with a model, with its prediction."""
+        def predict_one(own: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+            out = own[["asset_class", "symbol", "date", "close"]]
+            if own.empty or nodes.empty:
+                return out.iloc[:0].assign(prediction=pd.Series(dtype=float))
+            return out.assign(prediction=predict_trees(nodes, own[FEATURES].to_numpy(float)))
+
+        return (rows.select(*KEY, "date", "close", *FEATURES).groupBy(*KEY).cogroup(self.nodes().groupBy(*KEY))
+                .applyInPandas(predict_one, PREDICTION_SCHEMA))
+
+    def predict_days(self, features: DataFrame) -> DataFrame:
+        """Every saved model's prediction for every row of ``features``: asset class, symbol, date, prediction.
+
+        The feature table has at most one row per count day, so it travels to the tasks whole.
+        """
+        days = features.select("date", *FEATURES).orderBy("date").toPandas()
+        x = days[FEATURES].to_numpy(float)
 
+        def predict_one(nodes: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"asset_class": nodes["asset_class"].iloc[0], "symbol": nodes["symbol"].iloc[0],
+                                 "date": days["date"], "prediction": predict_trees(nodes, x)})
 
-class ModelRun:
-    """Split training set, fitted models and their validation predictions.
+        schema = "asset_class string, symbol string, date date, prediction double"
+        return self.nodes().groupBy(*KEY).applyInPandas(predict_one, schema)
 
-    Each instrument is fitted, saved and scored by its own chain of Spark
-    jobs, several instruments at a time. Predictions are written per
-    instrument to their own folder and read back with one scan, so no
-    data-sized result passes through the driver.
-    """
 
-    def __init__(self, job: Job, asset_class: str | None = None, kind: str = "gbt"):
+class ModelRun:
+    """The stored, split training set of a job and the models fitted on it."""
+
+    def __init__(self, job: Job, asset_class: str | None = None):
         self.job = job
         self.spark = job.spark
-        self.kind = kind
         rows = training_rows(job.quotes, job.features)
         if asset_class is not None:
             rows = rows.where(F.col("asset_class") == asset_class)
-        self.rows = self._store_by_instrument(rows.withColumn("is_train", split_flag()),
-                                              job.path("models", kind, "training_rows", asset_class or "all"))
-        content = F.xxhash64("asset_class", "symbol", "date", "close", "is_train", *FEATURES)
-        # One small row per instrument (bounded by the manifest): row counts per
-        # side and a content hash, which together fingerprint the training set.
-        sides = [r.asDict() for r in self.rows.groupBy("asset_class", "market", "symbol").agg(
-            F.sum(F.col("is_train").cast("long")).alias("train_rows"),
-            F.sum((~F.col("is_train")).cast("long")).alias("validate_rows"),
-            F.sum(content.cast("decimal(38,0)")).alias("content")).collect()]
-        self.sides = self.spark.createDataFrame(
-            [(r["asset_class"], r["market"], r["symbol"], r["train_rows"], r["validate_rows"])
-             for r in sides],
-            "asset_class string, market string, symbol string, train_rows long, validate_rows long")
-        self.instruments = [{k: r[k] for k in ("asset_class", "market", "symbol", "content")}
-                            for r in sides if r["train_rows"] > 0 and r["validate_rows"] > 0]
-        total = sum(int(r["content"]) for r in sides)
-        n = sum(r["train_rows"] + r["validate_rows"] for r in sides)
-        fingerprint = f"{n:x}-{abs(total) % (1 << 64):016x}"
-        self.run_root = job.path("models", kind, fingerprint)
-        # One place per instrument, whichever job trains it; a refit replaces the older model.
-        self.models_root = job.path("models", kind, "saved")
-        self.predictions_root = os.path.join(self.run_root, "validation")
-
-    def _store_by_instrument(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write one file per instrument (at most one row per count day) and return the stored rows."""
-        keys = ["asset_class", "symbol"]
-        rows.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-    def _symbol_rows(self, inst: dict) -> DataFrame:
-        """One instrument's rows; its file is the only one read."""
-        return self.rows.where((F.col("symbol") == inst["symbol"]) & (F.col("asset_class") == inst["asset_class"]))
-
-    def model_path(self, inst: dict) -> str:
-        return model_path(self.models_root, inst["asset_class"], inst["market"], inst["symbol"])
-
-    def _fit_one(self, inst: dict, any_saved: bool = False) -> dict:
-        """Load the saved model if it is of these rows (or, with ``any_saved``, of any), else fit and save one.
-
-        The folder ``trained_on`` is written last and names the rows by their
-        hash, so a model whose save was cut short is fitted again.
-        """
-        path = self.model_path(inst)
-        rows = self._symbol_rows(inst)
-        marker = os.path.join(path, "trained_on")
-        rows_hash = f"{int(inst['content']) % (1 << 64):016x}"
-        if self.kind == "gbt" and path_exists(self.spark, marker if any_saved else os.path.join(marker, rows_hash)):
-            model = PipelineModel.load(path)
-        else:
-            pipeline = gbt_pipeline() if self.kind == "gbt" else linear_pipeline()
-            model = pipeline.fit(rows.where(F.col("is_train")))
-            if self.kind == "gbt":
-                model.write().overwrite().save(path)
-                self.spark.range(0).write.parquet(os.path.join(marker, rows_hash))
-        (model.transform(rows.where(~F.col("is_train")))
-              .select("asset_class", "symbol", "date", "close", "prediction")
-              .write.mode("overwrite")
-              .parquet(os.path.join(self.predictions_root, inst["asset_class"], inst["symbol"])))
-        return inst
-
-    def fit(self, any_saved: bool = False) -> list[dict]:
-        """Fit (or load) every instrument's model and write its validation predictions."""
-        if not self.instruments:
-            return []
-        workers = min(_parallel_fits(self.spark), len(self.instruments))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            return list(pool.map(partial(self._fit_one, any_saved=any_saved), self.instruments))
+        path = job.path("models", "training_rows", asset_class or "all")
+        overwrite_table(rows.withColumn("is_train", split_flag()).repartition(*KEY), path, sort_by=[*KEY, "date"])
+        self.rows = scan_table(self.spark, path)
+        self.results = job.path("models", "results", asset_class or "all")
+        # One place for saved models, whichever job trains them.
+        self.store = ModelStore(self.spark, job.path("models", "saved"))
+
+    def sides(self) -> DataFrame:
+        """Training and validation row counts of each instrument that has both."""
+        return (self.rows.groupBy(*KEY)
+                .agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("validate_rows"))
+                .where("train_rows > 0 AND validate_rows > 0"))
+
+    def side(self, is_train: bool) -> DataFrame:
+        """The rows of one side, of instruments that have both."""
+        return self.rows.where(F.col("is_train") == is_train).join(self.sides().select(*KEY), KEY)
+
+    def fit(self, any_saved: bool = False) -> None:
+        """Fit and save every instrument's model, but for those already saved."""
+        self.store.fit(self.side(True), any_saved)
 
     def predictions(self) -> DataFrame:
         """Validation rows of every fitted instrument with the model's prediction."""
-        if not self.instruments:
+        return self.store.predict(self.side(False))
+
+    def linear_predictions(self) -> DataFrame:
+        """Validation rows with the prediction of a linear model per instrument, several fitted at a time.
+
+        Each instrument's predictions go to a folder of their own, numbered by its place in the list.
+        """
+        pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                                    LinearRegression(featuresCol="features", labelCol="close", **LINEAR_PARAMS)])
+        root = os.path.join(self.results, "linear")
+
+        def fit_one(place: int, instrument) -> str:
+            path = os.path.join(root, str(place))
+            own = self.rows.where((F.col("symbol") == instrument.symbol) & (F.col("asset_class") == instrument.asset_class))
+            model = pipeline.fit(own.where("is_train"))
+            overwrite_table(model.transform(own.where("NOT is_train")).select(*KEY, "date", "close", "prediction"), path)
+            return path
+
+        instruments = self.sides().select(*KEY).orderBy(*KEY).collect()  # bounded by the manifest
+        if not instruments:
             return self.spark.createDataFrame([], PREDICTION_SCHEMA)
-        return self.spark.read.schema(PREDICTION_SCHEMA).parquet(
-            os.path.join(self.predictions_root, "*", "*"))
-
-    def scores(self) -> DataFrame:
-        """rmse and r2 (1 - SSE/SST, null for constant closes) per instrument."""
-        err = F.col("prediction") - F.col("close")
-        per_symbol = (self.predictions().groupBy("asset_class", "symbol")
-                      .agg(F.sum(err * err).alias("sse"),
-                           (F.var_pop("close") * F.count(F.lit(1))).alias("sst"),
-                           F.count(F.lit(1)).alias("n")))
-        return (per_symbol.join(F.broadcast(self.sides.drop("market")), ["asset_class", "symbol"])
-                .select("asset_class", "symbol", "train_rows", "validate_rows",
-                        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
-                        F.sqrt(F.col("sse") / F.col("n")).alias("rmse")))
+        workers = int(self.spark.conf.get("epimarket.models.parallelism", str(MAX_PARALLEL_FITS)))
+        with ThreadPoolExecutor(max_workers=min(workers, len(instruments))) as pool:
+            return self.spark.read.schema(PREDICTION_SCHEMA).parquet(*pool.map(fit_one, range(len(instruments)), instruments))
 
+    def scores(self, predictions: DataFrame | None = None) -> DataFrame:
+        """Row counts, r2 and rmse per instrument, of its saved model or of the given predictions."""
+        return score(predictions or self.predictions()).join(self.sides(), KEY).select(*SCORE_COLUMNS)
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+def score(predictions: DataFrame) -> DataFrame:
+    """``rmse`` and ``r2`` (1 - SSE/SST, null for constant closes) per instrument."""
+    err = F.col("prediction") - F.col("close")
+    return (predictions.groupBy(*KEY)
+            .agg(F.sum(err * err).alias("sse"), (F.var_pop("close") * F.count(F.lit(1))).alias("sst"),
+                 (F.max("close") > F.min("close")).alias("varied"), F.count(F.lit(1)).alias("n"))
+            .select(*KEY, F.when(F.col("varied"), 1 - F.try_divide("sse", "sst")).alias("r2"),
+                    F.sqrt(F.col("sse") / F.col("n")).alias("rmse")))
 
-def _run(spark: SparkSession, root: str, asset_class: str | None, kind: str,
-         result: str) -> DataFrame:
-    run = ModelRun(Job(spark, root), asset_class, kind)
-    run.fit()
-    out = run.scores() if result == "scores" else run.predictions()
-    return _stored(out, os.path.join(run.run_root, f"{result}-{asset_class or 'all'}"))
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table and return it read back from storage."""
+    overwrite_table(df, path)
+    return scan_table(df.sparkSession, path)
 
 
 def train_price_models(spark: SparkSession, root: str, asset_class: str | None = None) -> DataFrame:
     """Fit, score and save one boosted-tree close model per instrument."""
-    return _run(spark, root, asset_class, "gbt", "scores")
+    run = ModelRun(Job(spark, root), asset_class)
+    run.fit()
+    return _stored(run.scores(), os.path.join(run.results, "scores"))
 
 
 def train_stock_models(spark: SparkSession, root: str) -> DataFrame:
@@ -251,12 +254,15 @@ def train_commodity_models(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_linear_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and score the alternative elastic-net linear model per instrument."""
-    return _run(spark, root, None, "linear", "scores")
+    run = ModelRun(Job(spark, root))
+    return _stored(run.scores(run.linear_predictions()), os.path.join(run.results, "linear_scores"))
 
 
 def predict_close(spark: SparkSession, root: str) -> DataFrame:
     """Each instrument's held-out days with its model's predicted close."""
-    return _run(spark, root, None, "gbt", "predictions")
+    run = ModelRun(Job(spark, root))
+    run.fit()
+    return _stored(run.predictions(), os.path.join(run.results, "predictions"))
 
 
 def preview_predictions(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -269,33 +275,89 @@ def predict_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """Reload every saved model and predict close for each day of the feature table.
 
     Saved models are used as they are, also when newer rows have arrived; only
-    instruments without one are fitted and saved first. Each model's
-    predictions are written to their own folder by its own job.
+    instruments without one are fitted and saved first.
     """
     job = Job(spark, root, reuse=True)
     try:
         run = ModelRun(job)
         run.fit(any_saved=True)
-        features = job.features
-        out_root = os.path.join(run.run_root, "feature_days")
-
-        def predict(inst: dict) -> None:
-            model = PipelineModel.load(run.model_path(inst))
-            (model.transform(features)
-                  .select(F.lit(inst["symbol"]).alias("symbol"), "date", "prediction")
-                  .write.mode("overwrite")
-                  .parquet(os.path.join(out_root, inst["asset_class"], inst["symbol"])))
-
-        schema = "symbol string, date date, prediction double"
-        if not run.instruments:
-            return spark.createDataFrame([], schema)
-        with ThreadPoolExecutor(max_workers=min(_parallel_fits(spark), len(run.instruments))) as pool:
-            list(pool.map(predict, run.instruments))
-        return spark.read.schema(schema).parquet(os.path.join(out_root, "*", "*"))
+        return _stored(run.store.predict_days(job.features).select("symbol", "date", "prediction"),
+                       os.path.join(run.results, "feature_days"))
     finally:
         job.release()
 
 
+def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each count feature matters in every instrument's saved model.
+
+    A feature's importance is its share of the squared error that the splits
+    of the model's trees remove, each tree weighted as in the prediction. A
+    model without splits has ten zeros. Instruments without a saved model get
+    one first.
+    """
+    run = ModelRun(Job(spark, root))
+    run.fit(any_saved=True)
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    gains = [F.sum(F.when(F.col("feature") == i, F.col("gain")).otherwise(0.0)) for i in range(len(FEATURES))]
+    whole = F.sum("gain")
+    return (run.store.nodes().groupBy(*KEY).agg(F.arrays_zip(names.alias("feature"), F.transform(
+        F.array(*gains), lambda g: g).alias("gain")).alias("shares"), whole.alias("whole"))
+            .select(*KEY, "whole", F.inline("shares"))
+            .select(*KEY, "feature", F.coalesce(F.try_divide("gain", "whole"), F.lit(0.0)).alias("importance")))
+
+
+def predict_new_days(spark: SparkSession, root: str, old_share: float = 0.75) -> DataFrame:
+    """Predict close on the newest days with models that have seen only the older ones.
+
+    The first ``old_share`` of the feature table's dates are old. One model per
+    instrument is fitted on all its rows there and saved apart from those of
+    ``train_price_models``; a rerun on the same old rows reuses it. Every newer
+    date then gets a prediction from the saved model, next to the actual close
+    where there is one.
+    """
+    job = Job(spark, root, reuse=True)
+    try:
+        dates = [r.date for r in job.features.select("date").orderBy("date").collect()]  # one per count day
+        n_old = int(len(dates) * old_share)
+        is_old = F.col("date").isin(dates[:n_old]) if n_old else F.lit(False)
+        rows = training_rows(job.quotes, job.features)
+        store = ModelStore(spark, job.path("models", "saved_on_old_days"))
+        store.fit(rows.where(is_old))
+        known = rows.where(is_old).select(*KEY).distinct()
+        predicted = store.predict_days(job.features.where(~is_old)).join(known, KEY)
+        actual = rows.where(~is_old).select(*KEY, "date", "close")
+        return _stored(predicted.join(actual, [*KEY, "date"], "left").select(*KEY, "date", "close", "prediction"),
+                       job.path("models", "results", "new_days"))
+    finally:
+        job.release()
+
+
+def backtest_price_models(spark: SparkSession, root: str) -> DataFrame:
+    """Error of models refitted each quarter on past days only, next to that of repeating the last known close.
+
+    One row per instrument and calendar quarter in which it has rows, if it
+    has earlier ones too. Nothing is saved.
+    """
+    schema = ("asset_class string, symbol string, quarter date, train_rows bigint, test_rows bigint, "
+              "model_rmse double, naive_rmse double")
+
+    def test_one(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["date", "close"])
+        x, y, quarter = own[FEATURES].to_numpy(float), own["close"].to_numpy(float), own["quarter"].to_numpy()
+        starts = np.flatnonzero(quarter[1:] != quarter[:-1]) + 1
+        rows = []
+        for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(y)]):
+            actual = y[start:stop]
+            guess = predict_trees(grow_trees(x[:start], y[:start], TREES), x[start:stop])
+            rows.append((*own[KEY].iloc[0], quarter[start], start, stop - start,
+                         float(np.sqrt(np.mean((guess - actual) ** 2))), float(np.sqrt(np.mean((y[start - 1] - actual) ** 2)))))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    job = Job(spark, root)
+    return (training_rows(job.quotes, job.features).withColumn("quarter", F.trunc("date", "quarter"))
+            .groupBy(*KEY).applyInPandas(test_one, schema))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables registered as views under their names).
 

@@ -61,7 +61,7 @@ def run_all(spark: SparkSession, root: str) -> DataFrame:
         run = models.ModelRun(job)
         run.fit()
         scores_path = job.path("tables", "model_scores")
-        run.scores().write.mode("overwrite").parquet(scores_path)
+        store.overwrite_table(run.scores(), scores_path)
     finally:
         job.release()
     return spark.read.parquet(scores_path).select(*models.SCORE_COLUMNS)

@@ -16,7 +16,7 @@ from epimarket.operators.align import first_symbols, label_series as _label_seri
 from epimarket.operators.rebase import percent_from_midrange as _percent_from_midrange
 from epimarket.plans.context import Job
 from epimarket.sources import store
-from epimarket.sources.files import scan_quote_files
+from epimarket.sources.files import scan_quote_files, url_decoded
 
 # First and last day of the count files' history; quotes inside it can be
 # compared with counts.
@@ -157,17 +157,11 @@ def write_instrument_series(spark: SparkSession, quotes: DataFrame, path: str) -
                      .select("date", "symbol", "market", "close", "asset_class", "market_group",
                              "instrument"),
                      path, ["asset_class", "market_group", "instrument"], dynamic=True)
-    files = (spark.read.options(**store.CSV_OPTIONS).option("recursiveFileLookup", "true")
-             .schema("date string, symbol string, market string, close string").csv(path)
-             .select(F.col("_metadata.file_path").alias("file")))
-    folder = r"asset_class=([^/]*)/(?:market_group=([^/]*)/)?instrument=([^/]*)/"
-    return (files.select(F.regexp_extract("file", folder, 1).alias("asset_class"),
-                         F.regexp_extract("file", folder, 2).alias("market"),
-                         F.regexp_extract("file", folder, 3).alias("symbol"))
-            .groupBy("asset_class", "market", "symbol").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.expr("url_decode(asset_class)").alias("asset_class"),
-                    F.when(F.col("market") != "", F.expr("url_decode(market)")).alias("market"),
-                    F.expr("url_decode(symbol)").alias("symbol"), "rows"))
+    lines = (spark.read.options(**store.CSV_OPTIONS).option("recursiveFileLookup", "true")
+             .schema("date string, symbol string, market string, close string").csv(path))
+    folder = F.regexp_extract("_metadata.file_path", r"/asset_class=([^/]*)/", 1)
+    return (lines.groupBy(url_decoded(folder).alias("asset_class"), "market", "symbol")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def export_instrument_series(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    sort_by: list[str] | None = None, fmt: str = "parquet") -> None:
+                    sort_by: list[str] | None = None, fmt: str = "parquet", dynamic: bool = False) -> None:
     """Replace every row of the table at ``path`` with ``df``.
 
+    With ``dynamic``, only the ``partition_by`` folders that ``df`` has rows for are replaced.
     ``sort_by`` orders rows within each output file, which tightens Parquet
     min/max statistics so that later filters on those columns skip row
     groups.
@@ -24,6 +25,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite").format(fmt)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from epimarket.plans.exports import EXPORT_SCHEMAS, read_daily_csv, write_daily_csv
+from epimarket.plans.quotes import write_instrument_series
 
 
 def test_state_round_trip(spark, scratch):
@@ -17,3 +18,12 @@ def test_state_round_trip(spark, scratch):
     write_daily_csv(df, path)
     back = read_daily_csv(spark, path, EXPORT_SCHEMAS["state"])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_every_symbol_comes_back_from_its_export(spark, scratch):
+    symbols = ["EUR/USD", "A+B", "100%", "x=y:z", "caf\u00e9 1", " pad ", "_hidden"]
+    rows = [(c, m, s, dt.date(2020, 1, d), 1.0) for s in symbols for d in (1, 2)
+            for c, m in (("forex", None), ("commodities", "Oil / gas"))]
+    quotes = spark.createDataFrame(rows, "asset_class string, market string, symbol string, date date, close double")
+    got = {tuple(r) for r in write_instrument_series(spark, quotes, scratch + "/series").collect()}
+    assert got == {(c, m, s, 2) for c, m, s, *_ in rows}

@@ -9,6 +9,10 @@ from epimarket.plans.context import Job
 from tests.helpers import canonical, duckdb_rows
 
 
+def _files(folder):
+    return {os.path.join(top, f) for top, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
 def test_run_all_and_rerun(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     spark.conf.set("epimarket.output.dir", scratch)
@@ -20,10 +24,10 @@ def test_run_all_and_rerun(spark, data_dir, scratch):
         expected = sorted(s for s, t, v in split if t and v)
         assert sorted(r[1] for r in first) == expected
         assert all(r[5] >= 0 and (r[4] is None or r[4] <= 1) for r in first)
-        saved = os.listdir(Job(spark, root).path("models", "gbt"))
+        saved = _files(Job(spark, root).path("models", "saved"))
         second = [tuple(r) for r in pipeline.run_all(spark, root).collect()]
         assert canonical(first) == canonical(second)
-        assert os.listdir(Job(spark, root).path("models", "gbt")) == saved
+        assert saved and _files(Job(spark, root).path("models", "saved")) == saved
         for table in ("covid19_cases_us", "covid19_recovered_cases_global", "quotes", "daily_features"):
             assert os.path.isdir(Job(spark, root).path("tables", table))
         # predictions: reloaded models agree with the held-out predictions, which give the rmse
