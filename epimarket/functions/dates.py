@@ -57,10 +57,10 @@ def header_date(text: str) -> _dt.date | None:
         return None
 
 
-def date_from_offset(start: _dt.date | str, offset: Column | str) -> Column:
-    """The date ``offset`` days after ``start``."""
-    o = F.col(offset) if isinstance(offset, str) else offset
-    return F.date_add(F.lit(start).cast("date"), o.cast("int"))
+def date_from_offset(start: _dt.date | str, offset: int) -> _dt.date:
+    """The date ``offset`` days after ``start``, for files that number their days instead of dating them."""
+    first = _dt.date.fromisoformat(start) if isinstance(start, str) else start
+    return first + _dt.timedelta(days=offset)
 
 
 def sunday_week(col: Column | str) -> Column:

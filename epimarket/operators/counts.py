@@ -54,11 +54,12 @@ def line_increments(lines: DataFrame, keep: list[str],
 
 
 def us_counts(lines: DataFrame, measure: str, first_day: str) -> DataFrame:
-    """Daily rows per date, city and province: ``total_{m}_us`` and ``new_{m}_us``."""
-    steps = line_increments(lines, ["city", "province"], first_day)
+    """Daily rows per date, city and province: ``total_{m}_us``, ``new_{m}_us`` and the ``country`` of their lines."""
+    steps = line_increments(lines, ["city", "province", "country"], first_day)
     return (steps.groupBy("date", "city", "province")
                  .agg(F.sum("total").alias(f"total_{measure}_us"),
-                      F.sum("new").alias(f"new_{measure}_us")))
+                      F.sum("new").alias(f"new_{measure}_us"),
+                      F.min("country").alias("country")))
 
 
 def global_counts(lines: DataFrame, measure: str) -> DataFrame:

@@ -56,7 +56,7 @@ def type_lines(tagged: DataFrame) -> DataFrame:
                     parse_decimal("high").alias("high"),
                     parse_decimal("low").alias("low"),
                     parse_decimal("close_last").alias("close"),
-                    parse_decimal("volume").alias("volume"))
+                    parse_decimal("volume").alias("volume"), "source_file")
             .where(F.col("date").isNotNull()))
 
 
@@ -77,26 +77,29 @@ def quarantine_lines(lines: DataFrame, instruments: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def _best_line() -> F.Column:
+def _best_line(keep: tuple[str, ...] = ()) -> F.Column:
     """Struct whose maximum is the winning line of a day.
 
     Struct ordering compares fields in turn with null below any value, so
     ``max`` picks the highest close, then open, high, low, volume, with nulls
     losing. Identical lines collapse to one.
     """
-    return F.max(F.struct(*[F.col(c) for c in RESOLUTION_ORDER])).alias("_best")
+    return F.max(F.struct(*[F.col(c) for c in (*RESOLUTION_ORDER, *keep)])).alias("_best")
 
 
-def resolve_quotes(typed: DataFrame) -> DataFrame:
+def resolve_quotes(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per asset class, symbol and date by the resolution rule.
 
+    ``keep`` names further columns to take from the winning line; among equal
+    lines the highest value wins.
+
     A hash aggregate with map-side partial maxima: a symbol holding much of
     the data is reduced within each input partition before any shuffle.
     """
     return (typed.groupBy("asset_class", "market", "symbol", "date")
-            .agg(_best_line())
+            .agg(_best_line(keep))
             .select("asset_class", "market", "symbol", "date",
-                    *[F.col(f"_best.{c}").alias(c) for c in PRICE_FIELDS]))
+                    *[F.col(f"_best.{c}").alias(c) for c in (*PRICE_FIELDS, *keep)]))
 
 
 def resolved_quotes(lines: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -104,9 +107,14 @@ def resolved_quotes(lines: DataFrame, instruments: DataFrame) -> DataFrame:
     return resolve_quotes(parse_quote_lines(lines, instruments))
 
 
+def sourced_quotes(lines: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The resolved quote table with the ``source_file`` that each row came from."""
+    return resolve_quotes(type_lines(tag_lines(lines, instruments)), keep=("source_file",))
+
+
 def union_quotes(*frames: DataFrame) -> DataFrame:
-    """Concatenate quote frames by column name, keeping duplicate rows."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Quote tables joined into one by column name, resolved again where they share a day."""
+    return resolve_quotes(reduce(DataFrame.unionByName, frames), keep=("source_file",))
 
 
 def close_series(quotes: DataFrame, symbol: str) -> DataFrame:

@@ -81,14 +81,14 @@ def ingest_us_cases(spark: SparkSession, root: str) -> DataFrame:
     """Store daily US cases per date, city and province (running total, clamped new)."""
     job = Job(spark, root)
     table = C.us_cases(job.table(T.US_CASE_LINES))
-    return _store_and_read(job, table, "covid19_cases_us", US_KEY)
+    return _store_and_read(job, table, "covid19_cases_us", US_KEY).drop("country")
 
 
 def ingest_us_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Store daily US deaths per date, city and province; a line's first day counts whole."""
     job = Job(spark, root)
     table = C.us_deaths(job.table(T.US_DEATH_LINES))
-    return _store_and_read(job, table, "covid19_deaths_us", US_KEY)
+    return _store_and_read(job, table, "covid19_deaths_us", US_KEY).drop("country")
 
 
 def ingest_global_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +134,6 @@ def write_count_tables(job: Job) -> dict[str, DataFrame]:
         measure, lines = series.rsplit("_", 1)[0], job.table(table)
         rows = C.us_counts(lines, measure, first_day) if level == "us" else C.global_counts(lines, measure)
         stored = _store_and_read(job, rows, COUNT_TABLE_NAMES[series], US_KEY if level == "us" else GLOBAL_KEY)
-        if level == "us":  # the US files cover one country, which their keyed tables leave out
-            stored = stored.withColumn("country", lines.select(F.min("country")).scalar())
         return series, C.stacked_layout(series, stored, f"{measure}_{level}")
     return dict(_in_parallel([lambda spec=spec: one(*spec) for spec in C.COUNT_SERIES]))
 
@@ -150,11 +148,12 @@ def ingest_counts(spark: SparkSession, root: str, count_files: dict[str, str] |
     job = Job(spark, root)
     job.use(**{name: scan_count_csv(spark, path, COUNT_FILE_PLACES[name])
                for name, path in (count_files or {}).items()})
-    stored = write_count_tables(job)
-    return reduce(DataFrame.unionByName,
-                  [stored[series].select("series", "date", "city", "province", "country",
-                                         "total", "new")
-                   for series, *_ in C.COUNT_SERIES])
+    return stack_counts(write_count_tables(job))
+
+
+def stack_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    """The five stored count tables as one: series, date, city, province, country, total, new."""
+    return reduce(DataFrame.unionByName, [stored[series] for series, *_ in C.COUNT_SERIES])
 
 
 # ---------------------------------------------------------------------------

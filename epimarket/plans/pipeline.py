@@ -20,8 +20,9 @@ from epimarket.plans import models
 from epimarket.plans.context import Job
 from epimarket.plans.counts import write_count_tables
 from epimarket.plans.exports import export_all
-from epimarket.plans.quotes import QUARANTINE_TABLE, QUOTE_SCHEMA, QUOTE_TABLE, write_instrument_series
+from epimarket.plans.quotes import store_quotes, write_instrument_series
 from epimarket.sources import store
+from epimarket.sources.files import scan_source_folder
 
 
 def daily_tables_from_counts(job: Job, stored: dict[str, DataFrame]) -> Job:
@@ -35,26 +36,27 @@ def daily_tables_from_counts(job: Job, stored: dict[str, DataFrame]) -> Job:
                    recovered_daily=recovered, features=features)
 
 
-def run_all(spark: SparkSession, root: str) -> DataFrame:
-    """Run every stage in order and return the per-instrument model scores."""
+def run_all(spark: SparkSession, root: str, source_folder: str | None = None) -> DataFrame:
+    """Run every stage in order and return the per-instrument model scores.
+
+    With ``source_folder``, the count and quote lines come from the CSV files
+    of that download folder instead of the tables in ``root``.
+    """
     job = Job(spark, root, reuse=True)
+    if source_folder is not None:
+        job.use(**scan_source_folder(spark, source_folder))
     try:
         # 1. The five keyed count tables.
         stored = write_count_tables(job)
-        # 2. The quote table, one asset class at a time, and the quarantine.
-        store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments),
-                              job.path("tables", QUARANTINE_TABLE))
-        quote_path = job.path("tables", QUOTE_TABLE)
-        for row in job.instruments.select("asset_class").distinct().collect():  # a handful of classes
-            store.overwrite_partition(job.class_quotes(row.asset_class), quote_path,
-                                      "asset_class", row.asset_class, sort_by=["symbol", "date"])
+        # 2. The quote table of all asset classes, and the quarantine.
+        quotes = store_quotes(job)
         # 3. Daily sums exports and the feature table, from the stored count tables.
         daily_tables_from_counts(job, stored)
         export_all(job)
         features_path = job.path("tables", "daily_features")
         job.features.write.mode("overwrite").parquet(features_path)
         # 4. One close series folder per instrument, from the stored quote table.
-        job.use(quotes=store.scan_table(spark, quote_path, schema=QUOTE_SCHEMA).select(*Q.QUOTE_COLUMNS),
+        job.use(quotes=quotes.select(*Q.QUOTE_COLUMNS),
                 features=spark.read.parquet(features_path))
         write_instrument_series(spark, job.quotes, job.path("exports", "instruments"))
         # 5. One model per instrument, on the stored quote and feature tables.

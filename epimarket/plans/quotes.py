@@ -24,7 +24,7 @@ COUNT_PERIOD = ("2020-01-22", "2021-11-21")
 
 QUOTE_TABLE = "quotes"
 QUOTE_SCHEMA = ("asset_class string, market string, symbol string, date date, open double, "
-                "high double, low double, close double, volume double")
+                "high double, low double, close double, volume double, source_file string")
 QUARANTINE_TABLE = "quote_quarantine"
 
 
@@ -54,19 +54,28 @@ def ingest_quotes(spark: SparkSession, root: str, quote_files: str | None = None
     job = Job(spark, root)
     if quote_files is not None:
         job.use(quote_lines=scan_quote_files(spark, quote_files))
-    store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments),
-                          job.path("tables", QUARANTINE_TABLE))
+    return store_quotes(job).select(*Q.QUOTE_COLUMNS)
+
+
+def store_quotes(job: Job) -> DataFrame:
+    """Write a job's quote table and quarantine, replacing both; return the stored quotes with their source files."""
+    store.overwrite_table(Q.quarantine_lines(job.quote_lines, job.instruments), job.path("tables", QUARANTINE_TABLE))
     path = job.path("tables", QUOTE_TABLE)
-    store.overwrite_table(job.quotes, path, partition_by=["asset_class"],
+    store.overwrite_table(Q.sourced_quotes(job.quote_lines, job.instruments), path, partition_by=["asset_class"],
                           sort_by=["symbol", "date"])
-    return store.scan_table(spark, path).select(*Q.QUOTE_COLUMNS)
+    return store.scan_table(job.spark, path, schema=QUOTE_SCHEMA)
 
 
-def ingest_class(spark: SparkSession, root: str, asset_class: str) -> DataFrame:
-    """Load one asset class into the shared quote table, replacing only its rows."""
+def ingest_class(spark: SparkSession, root: str, asset_class: str, quote_files: str | None = None) -> DataFrame:
+    """Load one asset class into the shared quote table, replacing only its rows.
+
+    With ``quote_files``, the lines come from the CSV files in that folder.
+    """
     job = Job(spark, root)
+    if quote_files is not None:
+        job.use(quote_lines=scan_quote_files(spark, quote_files))
     manifest = job.instruments.where(F.col("asset_class") == asset_class)
-    rows = Q.resolved_quotes(job.quote_lines, manifest)
+    rows = Q.sourced_quotes(job.quote_lines, manifest)
     path = job.path("tables", QUOTE_TABLE)
     store.overwrite_partition(rows, path, "asset_class", asset_class, sort_by=["symbol", "date"])
     return (store.scan_table(spark, path, schema=QUOTE_SCHEMA)

@@ -29,7 +29,7 @@ def stream_weekly_stock_report(spark: SparkSession, root: str, folder: str | Non
                                file_glob: str = f"{T.QUOTE_LINES}*.parquet") -> DataFrame:
     """Consume arriving quote lines and return the current weekly stock report."""
     job = Job(spark, root)
-    stream = QuoteStream(job, "stock_report_quotes")
+    stream = QuoteStream(job, job.path("streams", "stock_report", "quotes"), "stock_report_quotes")
     report_path = job.path("streams", "stock_report", "report")
     # The national calendar is static here; store it once (one row per day).
     hub_path = job.path("streams", "stock_report", "national_daily")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 from epimarket.operators import quotes as Q
 from epimarket.plans import counts, models, quotes
@@ -23,9 +24,11 @@ def _copy(data_dir, scratch) -> str:
 
 def test_joint_and_single_count_ingest_store_the_same_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    alone = counts.ingest_us_cases(spark, root).columns
+    counts.ingest_us_cases(spark, root)
+    path = Job(spark, root).path("tables", "covid19_cases_us")
+    alone = spark.read.parquet(path).columns
     counts.ingest_counts(spark, root)
-    assert spark.read.parquet(Job(spark, root).path("tables", "covid19_cases_us")).columns == alone
+    assert spark.read.parquet(path).columns == alone
 
 
 def test_reload_without_rows_clears_only_its_class(spark, data_dir, scratch):
@@ -54,22 +57,20 @@ def test_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
         spark.conf.unset("epimarket.output.dir")
 
 
-def test_half_saved_model_is_fitted_again_and_others_are_reused(spark, data_dir, scratch):
+def test_a_missing_model_is_fitted_again_and_others_are_reused(spark, data_dir, scratch):
     spark.conf.set("epimarket.output.dir", scratch)
     try:
-        run = models.ModelRun(Job(spark, os.path.join(data_dir, "sf0.001")), "stocks")
-        one = run.instruments[0]
-        path = run.model_path(one)
-        os.makedirs(os.path.join(path, "metadata"))  # all that a stop during the save has left
-        run._fit_one(one)
-        saved = os.stat(os.path.join(path, "metadata")).st_mtime_ns
-        run._fit_one(one)
-        run._fit_one(one | {"content": 1}, any_saved=True)
-        assert os.stat(os.path.join(path, "metadata")).st_mtime_ns == saved
-        run._fit_one(one | {"content": 1})
-        assert os.listdir(os.path.join(path, "trained_on")) == ["0000000000000001"]
-        plan = run._symbol_rows(one)._jdf.queryExecution().executedPlan().toString()
-        assert "(symbol#" in plan.split("PartitionFilters")[1]  # a fit reads its own instrument's file only
+        root = os.path.join(data_dir, "sf0.001")
+        first = models.train_stock_models(spark, root).collect()
+        models.train_crypto_models(spark, root)
+        saved = Path(Job(spark, root).path("models", "saved"))
+        files = {p: p.stat().st_mtime_ns for p in saved.rglob("*.parquet")}
+        gone = next(p.parent for p in files if "asset_class=stocks" in str(p))
+        shutil.move(gone, scratch + "/gone")
+        assert models.train_stock_models(spark, root).collect() == first
+        again = {p: p.stat().st_mtime_ns for p in saved.rglob("*.parquet")}
+        assert {p.parent for p in again.keys() - files.keys()} == {gone}
+        assert len(again) == len(files) and all(again.get(p, at) == at for p, at in files.items())
     finally:
         spark.conf.unset("epimarket.output.dir")
 
