@@ -28,7 +28,7 @@ def count_day_columns(df: DataFrame) -> list[tuple]:
     return days
 
 
-def _day_array(days) -> Column:
+def day_array(days) -> Column:
     """Array of struct(date, total) over the day columns, in date order.
 
     Both arrays are written as one SQL expression each: the dates fold into a
@@ -43,7 +43,7 @@ def _day_array(days) -> Column:
 def unpivot_days(df: DataFrame, keep: list[str], include_nulls: bool = True) -> DataFrame:
     """One row per line and day column: ``keep`` columns, ``date`` and ``total``."""
     days = count_day_columns(df)
-    series = _day_array(days)
+    series = day_array(days)
     if not include_nulls:
         series = F.filter(series, lambda s: s["total"].isNotNull())
     return (df.select(*keep, series.alias("_series"))
@@ -61,7 +61,7 @@ def line_steps(df: DataFrame, keep: list[str]) -> DataFrame:
     whole array.
     """
     days = count_day_columns(df)
-    present = F.filter(_day_array(days), lambda s: s["total"].isNotNull())
+    present = F.filter(day_array(days), lambda s: s["total"].isNotNull())
     p = F.col("_present")
     shifted = F.concat(F.array(F.lit(None).cast("long")),
                        F.slice(p["total"], 1, F.greatest(F.size(p) - 1, F.lit(0))))

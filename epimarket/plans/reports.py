@@ -9,6 +9,9 @@ the week, so weekend cases are not lost to non-trading days.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ from epimarket.plans.counts import (
     WEEKLY_CASE_SUMS_CTE,
 )
 from epimarket.plans.quotes import PCT_CTE
+from epimarket.sources.store import overwrite_table, scan_table
 
 # Report periods of the commodity comparison, per market: first and last day
 # (the metals sheet keeps the calendar years 2020 and 2021).
@@ -128,7 +132,10 @@ def coin_vs_cases(spark: SparkSession, root: str) -> DataFrame:
     The coin is the crypto symbol first in code-point order; days are those
     both the coin and the national daily table have.
     """
-    job = Job(spark, root)
+    return _one_coin_against_counts(Job(spark, root))
+
+
+def _one_coin_against_counts(job: Job) -> DataFrame:
     chosen = _chosen(job, first_symbols(job.instruments, 1, "crypto"))
     pct = class_percentages(job, "crypto").join(chosen, "symbol", "left_semi")
     return _daily_against_counts(job, pct)
@@ -220,18 +227,25 @@ def align_on_instrument(spark: SparkSession, root: str) -> DataFrame:
             .select("date", "symbol", "close_percentage", "sum_new_cases_us"))
 
 
-def cross_filter_days(spark: SparkSession, root: str) -> DataFrame:
-    """The daily coin report restricted to the weeks picked in the weekly stock report.
+def cross_filter_days(spark: SparkSession, root: str, weeks: Sequence[dt.date] | None = None) -> DataFrame:
+    """The daily coin report restricted to the ``weeks`` (Sundays) that a user picked in the weekly stock report.
 
-    The pick stands for a user's selection in one report: the surge weeks of
-    the weekly stock-versus-US-cases report, whose new US cases exceed the
-    report's average week. The daily coin-versus-cases rows of those weeks
-    remain; the selection is a small set of weeks, joined as a semi-join.
+    Without a pick, the surge weeks are taken: those of the weekly
+    stock-versus-US-cases report whose new US cases exceed its average week.
+    Both reports use the same national daily table, which is stored first so
+    that the count files are read once.
     """
-    weeks = stocks_vs_us_cases(spark, root).select("week", "sum_new_cases_us").distinct()
-    mean_week = weeks.agg(F.avg("sum_new_cases_us")).scalar()
-    selection = weeks.where(F.col("sum_new_cases_us") > mean_week).select("week")
-    daily = coin_vs_cases(spark, root).withColumn("week", sunday_week("date"))
+    job = Job(spark, root)
+    hub = job.path("reports", "national_daily")
+    overwrite_table(job.national_daily, hub)
+    job.use(national_daily=scan_table(spark, hub))
+    if weeks is None:
+        report = weekly_against_counts(class_percentages(job, "stocks"), job.national_daily, "sum_new_cases_us")
+        cases = report.select("week", "sum_new_cases_us").distinct()
+        selection = cases.where(F.col("sum_new_cases_us") > cases.agg(F.avg("sum_new_cases_us")).scalar()).select("week")
+    else:
+        selection = spark.createDataFrame([(w,) for w in weeks], "week date")
+    daily = _one_coin_against_counts(job).withColumn("week", sunday_week("date"))
     return cross_filter(daily, selection, ["week"]).drop("week")
 
 
