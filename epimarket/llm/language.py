@@ -4,8 +4,8 @@ Each language gets a codeword of +1 and -1 bits. One linear classifier per bit
 learns, from hashed character n-grams, which half of the languages a text
 belongs to. A text takes the language whose codeword costs least over all
 bits, each bit weighted by how reliable its classifier is for that language;
-a narrow win marks the text as ambiguous. A text that fits no language nearly as
-well as the training texts did is left undetermined.
+a narrow win marks the text as ambiguous. How much worse a text fits than the
+training texts did tells whether it is in any of the languages at all.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 12
 _LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20
-# A bit that can't tell costs ln 2 = 0.69. Shorter texts have too few n-grams to be called foreign.
+# A text is foreign if its loss exceeds that of training texts by this, and by more the fewer
+# n-grams it has. A bit that can't tell costs ln 2 = 0.69.
 _FAR = 0.3
-_LEAST_BYTES = 100
 
-PREDICTION_FIELDS = {"lang_pred": "string", "score": "double", "ambiguous": "boolean"}
+PREDICTION_FIELDS = {"lang_pred": "string", "score": "double", "ambiguous": "boolean", "distance": "double"}
 
 
 def has_letter(text: str | None) -> bool:
@@ -111,26 +111,24 @@ class LanguageCodes:
         trust = np.maximum(trust, 1e-3)
         trust /= np.maximum(trust.sum(1, keepdims=True), 1e-9)
         loss = (trust[of] * np.logaddexp(0, -bits * (profiles @ w + b))).sum(1)
-        limit = np.array([np.quantile(loss[of == i], 0.99) for i in range(len(languages))]) + _FAR
+        limit = np.array([np.quantile(loss[of == i], 0.99) for i in range(len(languages))])
         return cls(languages, book, w, b, trust, limit)
 
-    def decode(self, profile: np.ndarray, may_reject: bool = True) -> tuple[str, float, bool]:
-        """Language with the least weighted loss, its share of belief, and whether the win was narrow.
+    def decode(self, profile: np.ndarray) -> tuple[str, float, bool, float]:
+        """Language with the least weighted loss, its share of belief, whether the win was narrow, and the distance.
 
-        Undetermined if the loss is far above that of the training texts for
-        every language. A model of one language has nothing to compare with and
-        rejects nothing.
+        The distance is what the loss exceeds that of nearly all training texts
+        by, in the language where it does so least. A model of one language has
+        nothing to compare with, so all texts are near.
         """
         if len(self.languages) == 1:
-            return self.languages[0], 1.0, False
+            return self.languages[0], 1.0, False, 0.0
         output = profile @ self.weights + self.bias
         loss = (self.trust * np.logaddexp(0, -self.book * output)).sum(1)
-        if may_reject and (loss > self.limit).all():
-            return UNDETERMINED, 0.0, True
         order = np.argsort(loss, kind="stable")
         belief = np.exp(-self.book.shape[1] * (loss - loss[order[0]]))
         return (self.languages[order[0]], float(1 / belief.sum()),
-                bool(loss[order[1]] - loss[order[0]] < self.margin))
+                bool(loss[order[1]] - loss[order[0]] < self.margin), float((loss - self.limit).min()))
 
 
 def fit_languages(labelled: DataFrame, sample_docs: int = 1000) -> LanguageCodes | None:
@@ -159,15 +157,16 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 1000) -> LanguageCodes
 def predict_languages(docs: DataFrame, model: LanguageCodes | None, column: str = "language") -> DataFrame:
     """``docs`` with a struct column ``column`` of PREDICTION_FIELDS, one row per row.
 
-    Only the text is looked at. A null or empty text, or one without a letter,
-    is ``und`` with score 0, and so are a text in none of the model's languages
-    and every text when there is no model.
+    Only the text is looked at. Every text with a letter gets one of the model's
+    languages, however badly it fits; see ``distance``. A null or empty text, or
+    one without a letter, is ``und`` with score 0, and so is every text when
+    there is no model. A column of that name that is already there is replaced.
     """
     def make():
         def predict(text: str | None) -> tuple:
             if model is None or not has_letter(text):
-                return UNDETERMINED, 0.0, True
-            return model.decode(ngram_profile(text), len(text.encode("utf-8", "replace")) >= _LEAST_BYTES)
+                return UNDETERMINED, 0.0, True, None
+            return model.decode(ngram_profile(text))
         return predict
 
     return docs.withColumn(column, per_text(make, PREDICTION_FIELDS))
@@ -193,4 +192,5 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = spare_name(docs, "language")
-    return predict_languages(docs, model, found).filter(F.col(found)["lang_pred"] != UNDETERMINED).drop(found)
+    near = F.col(found)["distance"] <= _FAR + 1 / F.sqrt(F.octet_length("text"))
+    return predict_languages(docs, model, found).filter((F.col(found)["lang_pred"] != UNDETERMINED) & near).drop(found)

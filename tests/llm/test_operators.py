@@ -88,6 +88,8 @@ def test_only_texts_in_no_known_language_are_rejected(spark):
             for i in range(90) for l in [sorted(letters)[i % 3]]]
     made += [(100, "12 !", None, "s", ""), (101, None, None, "s", ""), (102, "\u0436\u0449\u044f \u044e\u0448 " * 40, None, "s", "")]
     table = spark.createDataFrame(made, SCHEMA)
+    predicted = language.predict_languages(table, language.fit_languages(table)).collect()
+    assert all((r.language.lang_pred == "und") == (r.doc_id in (100, 101)) for r in predicted)
     kept = {r.doc_id for r in language.keep_identified(spark, table, "").collect()}
     assert kept == set(range(90))
     unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
