@@ -40,7 +40,7 @@ def byte_letters() -> dict[str, int]:
 class PairBpe:
     """Encoder and decoder for a vocabulary given as the text of its JSON file."""
 
-    def __init__(self, vocabulary_json: str, block_chars: int = 2 << 20, cached_pieces: int = 800_000):
+    def __init__(self, vocabulary_json: str, block_chars: int = 1 << 18, cached_pieces: int = 400_000):
         spec, letters = json.loads(vocabulary_json), byte_letters()
         vocab = spec["model"]["vocab"]
         self.block_chars, self.cached_pieces = block_chars, cached_pieces
@@ -55,6 +55,7 @@ class PairBpe:
             self.made.append((vocab[left], vocab[right], vocab[left + right]))
         self._splits = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self._known = {content: i.to_bytes(4, "little") for content, i in self.added.items()}
+        self._older: dict[str, bytes] = {}
 
     def merge_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as little-endian unsigned 32-bit integers."""
@@ -130,19 +131,25 @@ class PairBpe:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> list[bytes]:
+        if len(self._known) > self.cached_pieces // 2:
+            # What is still in use moves on from the older half of the cache; the rest goes with the next change.
+            self._older, self._known = self._known, {content: i.to_bytes(4, "little") for content, i in self.added.items()}
         known = self._known
-        if len(known) > self.cached_pieces:
-            known.clear()
-            known.update((content, i.to_bytes(4, "little")) for content, i in self.added.items())
-        fresh = {c for chunks in block for c in chunks if c not in known}
+        fresh = self._recall({c for chunks in block for c in chunks if c not in known})
         if fresh:
-            self._learn(list(fresh))
+            self._learn(fresh)
         return [b"".join(map(known.__getitem__, chunks)) for chunks in block]
 
+    def _recall(self, texts: set[str]) -> list[str]:
+        """Take over what the older half of the cache knows, and return the rest."""
+        older = self._older
+        self._known.update((t, older[t]) for t in texts if t in older)
+        return [t for t in texts if t not in older]
+
     def _learn(self, chunks: list[str]) -> None:
         pieces = list(map(_PIECES.findall, chunks))
         known = self._known  # a piece is a chunk too, and ends up there for later blocks
-        distinct = list({p for own in pieces for p in own if p not in known})
+        distinct = self._recall({p for own in pieces for p in own if p not in known})
         known.update(zip(distinct, self.merge_pieces([p.encode("utf-8", "replace") for p in distinct])))
         known.update((c, b"".join(map(known.__getitem__, own))) for c, own in zip(chunks, pieces) if len(own) > 1)
 
