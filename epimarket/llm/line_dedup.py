@@ -2,15 +2,14 @@
 
 Lines are hashed. Every stretch of ``min_words`` words marks the line with the
 smallest hash in it, so two equal runs of that length share a marked line
-wherever they stand. Marked lines meet their first occurrence in the corpus,
-the match is extended line by line in both directions, and runs that reach
-``min_words`` words are deleted where they occur later. All of it is DataFrame
-work.
+wherever they stand. Where a marked line occurs again, it is extended in both
+directions to runs of that length, and these are joined over the corpus. Runs
+are deleted where they occur later. All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epimarket.llm.texts import read_table, spare_name
@@ -40,39 +39,31 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     count. Rows that repeat both id and text are one document here, and null
     ids or texts take no part.
 
-    A marked line shorter than ``min_words`` can only belong to a long enough
-    run together with a neighbour, so it is looked up with its neighbour before
-    and with the one after. That keeps a footer that a third of all documents
-    share from matching them all.
+    Every line starts one shortest run of ``min_words`` words and ends another.
+    Together they cover every line of any longer run, so nothing else needs to
+    be compared.
     """
-    lines = hashed_lines(docs.filter(F.col("doc_id").isNotNull()))
-    in_text = Window.partitionBy(*_KEY).orderBy("nth")
-    stretch = Window.partitionBy(*_KEY).orderBy("start").rangeBetween(0, min_words - 1)
-    marks = (lines.withColumns({"before": F.lag("line").over(in_text), "after": F.lead("line").over(in_text)})
-             .select(*_KEY, F.min(F.struct("line", "nth", "words", "before", "after")).over(stretch).alias("mark"))
-             .distinct())
-    mark = F.col("mark")
-    keys = F.when(mark["words"] >= min_words, F.array(mark["line"])).otherwise(F.filter(F.array(
-        F.when(mark["before"].isNotNull(), F.xxhash64(mark["before"], mark["line"], F.lit(-1))),
-        F.when(mark["after"].isNotNull(), F.xxhash64(mark["line"], mark["after"], F.lit(1)))), F.isnotnull))
-    prints = marks.select(*_KEY, mark["nth"].alias("nth"), F.explode(keys).alias("key"))
+    lines = hashed_lines(docs.filter(F.col("doc_id").isNotNull())).withColumn("stop", F.col("start") + F.col("words"))
+    in_text = Window.partitionBy(*_KEY)
+
+    def shortest(frame: WindowSpec) -> Column:
+        return F.struct(F.min("nth").over(frame).alias("nth"), F.min("place").over(frame).alias("first"),
+                        F.max("place").over(frame).alias("last"), F.sum("words").over(frame).alias("words"),
+                        F.min(F.struct("line", "nth")).over(frame).alias("mark"),
+                        F.xxhash64(F.collect_list("line").over(frame)).alias("run"))
+
+    onward = shortest(in_text.orderBy("start").rangeBetween(0, min_words - 1))
+    back = shortest(in_text.orderBy("stop").rangeBetween(1 - min_words, 0))
+    runs = (lines.select(*_KEY, onward.alias("onward"), back.alias("back"))
+            .select(*_KEY, F.explode(F.array_distinct(F.array("onward", "back"))).alias("x")).select(*_KEY, "x.*")
+            .filter(F.col("words") >= min_words))
+    shared = (runs.select(*_KEY, "mark").distinct().groupBy(F.col("mark.line").alias("line"))
+              .agg(F.count("*").alias("n")).filter("n > 1").select("line"))
+    runs = runs.join(shared, runs["mark.line"] == shared["line"], "left_semi").drop("mark", "words")
     place = F.struct(*_KEY, "nth")
-    homes = prints.groupBy("key").agg(F.min(place).alias("home"), F.max(place).alias("last")).filter("home < last")
-    matches = (prints.join(homes.select("key", "home"), "key").filter(place > F.col("home"))
-               .select(*_KEY, F.col("home.doc_id").alias("home_id"), F.col("home.version").alias("home_version"),
-                       (F.col("nth") - F.col("home.nth")).alias("shift")).distinct())
-    texts = lines.groupBy(*_KEY).agg(F.array_sort(F.collect_list(F.struct("nth", "line", "words", "place"))).alias("lines"))
-    homes_lines = texts.select(F.col("doc_id").alias("home_id"), F.col("version").alias("home_version"),
-                               F.transform("lines", lambda x: x["line"]).alias("home_lines"))
-    same = F.filter("lines", lambda x: F.get("home_lines", x["nth"] - F.col("shift") - 1) == x["line"])
-    diagonal = [*_KEY, "home_id", "home_version", "shift"]
-    return (matches.join(homes_lines, ["home_id", "home_version"]).join(texts, _KEY)
-            .select(*diagonal, F.explode(same).alias("x")).select(*diagonal, "x.*")
-            .withColumn("run", F.col("nth") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("nth")))
-            .groupBy(*diagonal, "run")
-            .agg(F.sum("words").alias("words"), F.struct(F.min("place").alias("first"), F.max("place").alias("last")).alias("lines"))
-            .filter(F.col("words") >= min_words)
-            .groupBy(*_KEY).agg(F.collect_set("lines").alias("runs")))
+    homes = runs.groupBy("run").agg(F.min(place).alias("home"), F.max(place).alias("latest")).filter("home < latest")
+    return (runs.join(homes.select("run", "home"), "run").filter(place > F.col("home"))
+            .groupBy(*_KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs")))
 
 
 def remove_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:

@@ -194,6 +194,27 @@ def test_repeated_lines_go_from_later_documents_only(docs, rows):
     assert texts[1] == (None, 0) and texts[2] == ("", 0)
 
 
+def test_no_repeated_run_of_lines_is_left(spark):
+    rng = random.Random(8)
+    pool = ["a", "b c", "d e f", "g h i j k l m n", "o p q r s t u", ""]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(0, 9))) for _ in range(120)]
+    lines = [[(i, x) for i, x in enumerate(t.split("\n")) if x] for t in texts]
+    seen, want = set(), []
+    for own in lines:
+        cut = []
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                run = tuple(x for _, x in own[i:j])
+                if sum(len(x.split()) for x in run) >= 8 and run in seen:
+                    cut.append((own[i][0], own[j - 1][0]))
+            seen.update(tuple(x for _, x in own[i:j]) for j in range(i + 1, len(own) + 1))
+        want.append(cut)
+    table = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    for r in line_dedup.remove_runs(table, 8).collect():
+        left = [x for i, x in enumerate(texts[r.doc_id].split("\n")) if not any(a <= i <= b for a, b in want[r.doc_id])]
+        assert r.text == "\n".join(left), (texts[r.doc_id], want[r.doc_id])
+
+
 def test_all_offending_sentences_are_located(spark):
     # Invented insults with made-up weights: one is toxic by itself, the other only several times.
     model = toxicity.SentenceModel({"zorgface": 4.0, "blip": 1.5}, -2.0)
