@@ -4,7 +4,10 @@ A word is masked and predicted from the two tokens before and the two after it.
 The sum of these conditional log-probabilities is the text's pseudo-likelihood.
 Every word that the corpus has often enough is a token; any other is spelled in
 shorter pieces, so no two words look the same and gibberish costs what it takes
-to spell. The network is trained in the tasks over all documents: every
+to spell. The network predicts a token's class; the commonest tokens have one
+of their own, the others share it with those of the same ending, weighed by how
+often the corpus has them. So the network keeps its size, and what is counted
+grows with the corpus. The network is trained in the tasks over all documents: every
 partition improves the common weights on its own texts, and the results are
 averaged by their number of tokens.
 """
@@ -16,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from copy import copy
 from itertools import chain, repeat
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +34,41 @@ BYTES = 512
 SCORE_FIELDS = {"n_tokens": "long", "n_unknown": "long", "log_likelihood": "double"}
 
 
+class Vocabulary(dict[str, int]):
+    """Token numbers by falling frequency, and how often the corpus has each token (``counts``)."""
+
+    counts: np.ndarray
+
+    def classes(self, own: int = 512, shared: int = 512) -> np.ndarray:
+        """The class of every token: one each for the ``own`` commonest, for the others one by their last two letters."""
+        ending = np.array([crc32(t[-2:].encode("utf-8", "replace")) % shared for t in self], int)
+        return np.where(np.arange(len(self)) < own, np.arange(len(self)), own + ending)
+
+
 class WindowNetwork:
-    """Token embeddings, a mixing matrix per side position, one hidden layer, and a binary tree with a leaf per token.
+    """Class embeddings, a mixing matrix per side position, one hidden layer, and a binary tree with a leaf per class.
 
-    A token's probability is the product of the turns on the way to its leaf.
-    The tree is a Huffman tree for tokens numbered by falling frequency, so
-    the work for a word grows with the logarithm of the vocabulary. The token
-    after the last stands for the space beyond a text's ends.
+    A class's probability is the product of the turns on the way to its leaf. A
+    token's is that of its class times its share of the class's counts. The
+    tree is a Huffman tree for classes numbered by falling frequency. The
+    tokens of single bytes have classes of their own. The class after the last
+    stands for the space beyond a text's ends.
     """
 
-    def __init__(self, tokens: int, width: int = 12):
-        self.tokens, self.width = tokens, width
-        self.parent, self.turn = self._tree(tokens)
-        self.weights = np.random.default_rng(1).normal(0, 0.3, (2 * tokens + 2 * SIDE * (width + 1), width + 1)).astype(np.float32)
-        self.weights[tokens + 1:2 * tokens] = 0
+    def __init__(self, vocabulary: Vocabulary, width: int = 12):
+        self.tokens, self.width = len(vocabulary) + BYTES, width
+        counts = np.append(vocabulary.counts, np.ones(BYTES))
+        found = vocabulary.classes()
+        found = np.unique(np.append(found, found.max(initial=-1) + 1 + np.arange(BYTES)), return_inverse=True)[1]
+        total = np.bincount(found, counts)
+        number = np.argsort(np.argsort(-total, kind="stable"))
+        self.share = np.log(counts / total[found])
+        self.size = len(total)
+        self.class_of = np.append(number[found], self.size)
+        self.parent, self.turn = self._tree(self.size)
+        rows = 2 * self.size + 2 * SIDE * (width + 1)
+        self.weights = np.random.default_rng(1).normal(0, 0.3, (rows, width + 1)).astype(np.float32)
+        self.weights[self.size + 1:2 * self.size] = 0
 
     @staticmethod
     def _tree(tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +91,13 @@ class WindowNetwork:
     def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embeddings around each token, side by side, and the hidden layer with a constant last column."""
         beside = self.weights[around].reshape(len(around), -1)
-        out = np.tanh(beside @ self.weights[2 * self.tokens:])
+        out = np.tanh(beside @ self.weights[2 * self.size:])
         out[:, -1] = 1
         return beside, out
 
-    def _turns(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All turns on the ways to the tokens: which token, the weights' row of the inner node, and the turn."""
-        rows, node, root, found = np.arange(len(tokens)), tokens, 2 * self.tokens - 2, []
+    def _turns(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All turns on the ways to the classes: which of them, the weights' row of the inner node, and the turn."""
+        rows, node, root, found = np.arange(len(classes)), classes, 2 * self.size - 2, []
         while len(rows):
             above = self.parent[node]
             found.append((rows, above + 1, self.turn[node]))
@@ -82,30 +107,31 @@ class WindowNetwork:
 
     def log_probabilities(self, tokens: np.ndarray, around: np.ndarray, batch: int = 4096) -> np.ndarray:
         """Log-probability of each token given those around it."""
-        out = np.zeros(len(tokens))
+        out = self.share[tokens]
         for at in range(0, len(tokens), batch):
-            own = tokens[at:at + batch]
+            own = self.class_of[tokens[at:at + batch]]
             rows, nodes, turns = self._turns(own)
-            h = self._hidden(around[at:at + batch])[1]
+            h = self._hidden(self.class_of[around[at:at + batch]])[1]
             z = turns * np.einsum("ij,ij->i", self.weights.take(nodes, 0), h.take(rows, 0))
-            out[at:at + batch] = np.bincount(rows, -np.log(1 + np.exp(np.minimum(-z, 80))), len(own))
+            out[at:at + batch] += np.bincount(rows, -np.log(1 + np.exp(np.minimum(-z, 80))), len(own))
         return out
 
     def gradient(self, tokens: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Slope of the mean log-probability: the rows of the weights that it touches, and their slopes."""
+        tokens, around = self.class_of[tokens], self.class_of[around]
         rows, nodes, turns = self._turns(tokens)
         beside, h = self._hidden(around)
         at_nodes, at_rows = self.weights.take(nodes, 0), h.take(rows, 0)
         miss = turns / (1 + np.exp(np.minimum(turns * np.einsum("ij,ij->i", at_nodes, at_rows), 80)))
         back = self._sums(rows, at_nodes * miss[:, None], len(tokens)) * (1 - h * h)
-        mix = self.weights[2 * self.tokens:]
+        mix = self.weights[2 * self.size:]
         touched = np.concatenate([around.ravel(), nodes])
         slopes = np.concatenate([(back @ mix.T).reshape(-1, self.width + 1), at_rows * miss[:, None]])
-        place = np.zeros(2 * self.tokens, np.int32)
+        place = np.zeros(2 * self.size, np.int32)
         place[touched] = 1
         found = np.flatnonzero(place)
         place[found] = np.arange(len(found))
-        return (np.append(found, np.arange(2 * self.tokens, len(self.weights))),
+        return (np.append(found, np.arange(2 * self.size, len(self.weights))),
                 np.concatenate([self._sums(place[touched], slopes, len(found)), beside.T @ back]) / len(tokens))
 
     @staticmethod
@@ -198,7 +224,7 @@ def token_blocks(texts: Iterable[str | None], vocabulary: dict[str, int], block:
         yield packed(words, lengths)
 
 
-def common_words(docs: DataFrame, least: int = 100) -> dict[str, int]:
+def common_words(docs: DataFrame, least: int = 100) -> Vocabulary:
     """Token numbers, by falling frequency, of all lower-cased words that the texts have ``least`` times or more.
 
     Rarer words count towards the pieces that ``spell`` cuts them into, which
@@ -224,18 +250,20 @@ def common_words(docs: DataFrame, least: int = 100) -> dict[str, int]:
     tokens = (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .select(F.explode(F.when(F.col("n") >= least, F.array("word")).otherwise(pieces)).alias("token"), "n")
               .groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-              .orderBy(F.desc("n"), "token").select("token").toArrow())
-    return {token: i for i, token in enumerate(tokens["token"].to_pylist())}
+              .orderBy(F.desc("n"), "token").toArrow())
+    vocabulary = Vocabulary((token, i) for i, token in enumerate(tokens["token"].to_pylist()))
+    vocabulary.counts = tokens["n"].to_numpy()
+    return vocabulary
 
 
-def train_network(docs: DataFrame, vocabulary: dict[str, int], rounds: int = 2) -> WindowNetwork:
+def train_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> WindowNetwork:
     """Train on every text once: each round takes its share of the documents and starts from the last average.
 
     The averages are grouped sums with one group per row of weights, taken over
     the tasks that changed the row, so the Spark driver receives one set of
     weights a round, whatever the number of tasks.
     """
-    network = WindowNetwork(len(vocabulary) + BYTES)
+    network = WindowNetwork(vocabulary)
     columns = [f"w{i}" for i in range(network.width + 1)]
     for turn in range(rounds):
         def improve(batches: Iterator[pa.RecordBatch], network=network) -> Iterator[pa.RecordBatch]:
