@@ -147,11 +147,13 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 1000) -> LanguageCodes
 
     rows = (known.filter(hashed_share() < share)
             .select("lang", per_text(lambda: profile, {"profile": "binary"}).alias("p"))
-            .select("lang", "p.profile").filter(F.col("profile").isNotNull()).orderBy("lang", "profile").collect())
-    if not rows:
+            .select("lang", "p.profile").filter(F.col("profile").isNotNull()).orderBy("lang", "profile").toArrow())
+    if not rows.num_rows:
         return None
-    profiles = np.stack([np.frombuffer(r["profile"], np.float16) for r in rows]).astype(np.float32)
-    return LanguageCodes.fit(profiles, [r["lang"] for r in rows])
+    profiles = np.empty((rows.num_rows, BUCKETS), np.float32)
+    for i, profile in enumerate(rows["profile"]):
+        profiles[i] = np.frombuffer(profile.as_buffer(), np.float16)
+    return LanguageCodes.fit(profiles, rows["lang"].to_pylist())
 
 
 def predict_languages(docs: DataFrame, model: LanguageCodes | None, column: str = "language") -> DataFrame:
