@@ -147,13 +147,15 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 1000) -> LanguageCodes
 
     rows = (known.filter(hashed_share() < share)
             .select("lang", per_text(lambda: profile, {"profile": "binary"}).alias("p"))
-            .select("lang", "p.profile").filter(F.col("profile").isNotNull()).orderBy("lang", "profile").toArrow())
+            .select("lang", "p.profile").filter(F.col("profile").isNotNull())
+            .withColumn("digest", F.xxhash64("lang", "profile")).toArrow())
     if not rows.num_rows:
         return None
+    order = np.argsort(rows["digest"].to_numpy(), kind="stable")  # the same on every run, whatever order tasks end in
     profiles = np.empty((rows.num_rows, BUCKETS), np.float32)
-    for i, profile in enumerate(rows["profile"]):
-        profiles[i] = np.frombuffer(profile.as_buffer(), np.float16)
-    return LanguageCodes.fit(profiles, rows["lang"].to_pylist())
+    for place, profile in zip(np.argsort(order), rows["profile"]):
+        profiles[place] = np.frombuffer(profile.as_buffer(), np.float16)
+    return LanguageCodes.fit(profiles, np.array(rows["lang"].to_pylist(), object)[order].tolist())
 
 
 def predict_languages(docs: DataFrame, model: LanguageCodes | None, column: str = "language") -> DataFrame:
