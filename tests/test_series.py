@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from epimarket.operators.counts import line_increments
-from epimarket.operators.series import FIRST_DAY_WHOLE, FIRST_DAY_ZERO, fall_count, null_day_count, count_day_columns
+from epimarket.operators.counts import line_increments, us_counts
+from epimarket.operators.series import (
+    FIRST_DAY_WHOLE, FIRST_DAY_ZERO, STRETCH, count_day_columns, daily_place_sums, fall_count, null_day_count)
 
 DAYS = [dt.date(2020, 1, 22) + dt.timedelta(days=i) for i in range(6)]
 DAY_COLS = [f"d_{d:%Y_%m_%d}" for d in DAYS]
@@ -90,3 +92,25 @@ def test_matches_brute_force(spark, lines, first_day):
         present = [t for t in tot if t is not None]
         if present:
             assert sum(r[4] for r in got if r[0] == i) == present[-1] - present[0]
+
+
+def test_place_sums_match_lines_and_move_no_daily_rows(spark):
+    """Gaps reach over stretches of days; rows per day are made only after the last shuffle."""
+    rng = random.Random(3)
+    days = [dt.date(2020, 1, 22) + dt.timedelta(days=i) for i in range(2 * STRETCH + 5)]
+    lines = [[rng.randrange(50) if rng.random() < share else None for _ in days] for share in (1, 0.5, 0.03, 0.03, 0)]
+    places = ["a", "a", "b", None, "c"]
+    df = spark.createDataFrame([(p, *t) for p, t in zip(places, lines)],
+                               "city string, " + ", ".join(f"d_{d:%Y_%m_%d} long" for d in days))
+    for first_day, measure, column in ((FIRST_DAY_ZERO, "new", 2), (FIRST_DAY_WHOLE, "new", 2), (FIRST_DAY_ZERO, "change", 3)):
+        want = {}
+        for place, totals in zip(places, lines):
+            for step in brute_force(totals, first_day):
+                old = want.get((place, days[step[0]]), (0, 0))
+                want[place, days[step[0]]] = (old[0] + step[1], old[1] + step[column])
+        sums = daily_place_sums(df, ["city"], first_day, measure)
+        got = [((r.city, r.date), (r.total, r[measure])) for r in sums.collect()]
+        assert len(got) == len(want) and dict(got) == want
+    plan = us_counts(df.selectExpr("1L AS uid", "city", "'p' AS province", "'n' AS country", "* EXCEPT (city)"), "cases", FIRST_DAY_ZERO)
+    steps = plan._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert len(steps) == 3 and "date#" in steps[0] and not any("date#" in s for s in steps[1:])
