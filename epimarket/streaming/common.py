@@ -97,7 +97,13 @@ class UpsertedTable:
         if self._mark("staged") > self._mark("merged"):
             self.merge()
         stored = scan_table(self.spark, self.path, schema=self.schema)
-        return self.combine(stored, self.log.read(self.spark, self.schema).where(F.col("batch_id") > self._mark("merged")))
+        changes = self.log.read(self.spark, self.schema).where(F.col("batch_id") > self._mark("merged"))
+        ids = changes.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if ids[0] is None:
+            return stored
+        if ids[0] == ids[1] and stored.isEmpty():  # one batch has each key once
+            return changes.drop("batch_id")
+        return self.combine(stored, changes)
 
     def merge(self) -> None:
         """Bring the stored table up to date with the log."""

@@ -2,8 +2,8 @@
 
 Each line carries its whole running-total history, so its daily steps are
 computed from the line alone. Spark's streaming state drops a line that
-arrives again (copies share a uid) and keeps the running sums per date, city
-and province. Each micro-batch yields the keys it changed with their current
+arrives again (copies share a uid) and keeps the running sums per city and
+province, one row for every few weeks of days. Each micro-batch yields the keys it changed with their current
 sums, which replace the rows of those keys in the stored US case table.
 """
 
@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epimarket.operators.series import FIRST_DAY_ZERO, count_day_columns, increment, line_steps
+from epimarket.operators.counts import us_sums
+from epimarket.operators.series import FIRST_DAY_ZERO, count_day_columns
 from epimarket.plans.context import Job
 from epimarket.plans.counts import COUNT_TABLE_NAMES
 from epimarket.sources import tables as T
@@ -31,14 +31,12 @@ def stream_count_files(spark: SparkSession, root: str, folder: str | None = None
     job = Job(spark, root)
     base = job.path("streams", "us_cases")
     table = UpsertedTable(spark, job.path("tables", COUNT_TABLE_NAMES["cases_us"]), base, CASE_TABLE_SCHEMA,
-                          latest_rows(CASE_KEY), sort_by=CASE_KEY)
+                          latest_rows(CASE_KEY))
     static = job.table(T.US_CASE_LINES)
     days = [c for _, c in count_day_columns(static)]
     lines = file_stream(spark, folder or root, file_glob, static.schema)
     distinct = lines.select("uid", "city", "province", "country", *days).dropDuplicates(["uid"])
-    steps = line_steps(distinct, ["city", "province", "country"]).withColumn("new", increment(FIRST_DAY_ZERO))
-    sums = (steps.groupBy(*CASE_KEY)
-            .agg(F.sum("total").alias("total_cases_us"), F.sum("new").alias("new_cases_us"), F.min("country").alias("country")))
+    sums = us_sums(distinct, "cases", FIRST_DAY_ZERO)
     run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(table.write), os.path.join(base, "checkpoint"))
     table.merge()
     return table.read().select(*CASE_KEY, "total_cases_us", "new_cases_us")

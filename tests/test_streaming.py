@@ -71,6 +71,9 @@ def test_count_stream_with_repeats(spark, data_dir, scratch):
         stored = spark.read.parquet(Job(spark, root).path("tables", "covid19_cases_us")).select(*got.columns)
         assert canonical(spark_rows(stored)[1]) == rows
         assert canonical(spark_rows(PC.ingest_us_cases(spark, root))[1]) == rows
+        # The running sums take a few rows per place, not one per place and day.
+        state = spark.read.format("statestore").option("operatorId", 0).load(Job(spark, root).path("streams", "us_cases", "checkpoint"))
+        assert 0 < state.count() < len(rows) / 10
     finally:
         spark.conf.unset("epimarket.output.dir")
 
