@@ -14,18 +14,15 @@ fits only the missing ones; a model of other rows is replaced.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimarket.operators.boosting import NODE_FIELDS, TreeSettings, grow_trees, predict_trees
 from epimarket.operators.daily import FEATURES
+from epimarket.operators.linear import fit_elastic_net
 from epimarket.plans.context import Job
 from epimarket.plans.counts import FEATURES_CTE
 from epimarket.plans.quotes import QUOTES_CTE
@@ -36,13 +33,10 @@ from epimarket.sources.store import overwrite_table, scan_table
 TREES = TreeSettings(trees=20, depth=5, bins=32, step=0.1)
 # The alternative linear model: elastic net with regularisation 0.2, mixing
 # 0.9, at most 20 iterations.
-LINEAR_PARAMS = {"maxIter": 20, "regParam": 0.2, "elasticNetParam": 0.9}
+LINEAR_PARAMS = {"max_iter": 20, "reg": 0.2, "mixing": 0.9}
 # Rows whose hash of '42|symbol|date' sorts before 'c' train the model (about 75%).
 SPLIT_SALT = "42"
 SPLIT_CUTOFF = "c"
-# Concurrent fits of the linear model (each is a chain of small Spark jobs);
-# the session setting epimarket.models.parallelism overrides it.
-MAX_PARALLEL_FITS = 8
 
 KEY = ["asset_class", "symbol"]
 SCORE_COLUMNS = ["asset_class", "symbol", "train_rows", "validate_rows", "r2", "rmse"]
@@ -182,27 +176,15 @@ class ModelRun:
         return self.store.predict(self.side(False))
 
     def linear_predictions(self) -> DataFrame:
-        """Validation rows with the prediction of a linear model per instrument, several fitted at a time.
+        """Validation rows with the prediction of a linear model per instrument; each is fitted within one task."""
+        def predict_one(own: pd.DataFrame) -> pd.DataFrame:
+            own = own.sort_values(["date", "close"])
+            x, old = own[FEATURES].to_numpy(float), own["is_train"].to_numpy(bool)
+            slopes, intercept = fit_elastic_net(x[old], own["close"].to_numpy(float)[old], **LINEAR_PARAMS)
+            return own[[*KEY, "date", "close"]].assign(prediction=x @ slopes + intercept)[~old]
 
-        Each instrument's predictions go to a folder of their own, numbered by its place in the list.
-        """
-        pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                                    LinearRegression(featuresCol="features", labelCol="close", **LINEAR_PARAMS)])
-        root = os.path.join(self.results, "linear")
-
-        def fit_one(place: int, instrument) -> str:
-            path = os.path.join(root, str(place))
-            own = self.rows.where((F.col("symbol") == instrument.symbol) & (F.col("asset_class") == instrument.asset_class))
-            model = pipeline.fit(own.where("is_train"))
-            overwrite_table(model.transform(own.where("NOT is_train")).select(*KEY, "date", "close", "prediction"), path)
-            return path
-
-        instruments = self.sides().select(*KEY).orderBy(*KEY).collect()  # bounded by the manifest
-        if not instruments:
-            return self.spark.createDataFrame([], PREDICTION_SCHEMA)
-        workers = int(self.spark.conf.get("epimarket.models.parallelism", str(MAX_PARALLEL_FITS)))
-        with ThreadPoolExecutor(max_workers=min(workers, len(instruments))) as pool:
-            return self.spark.read.schema(PREDICTION_SCHEMA).parquet(*pool.map(fit_one, range(len(instruments)), instruments))
+        rows = self.rows.join(self.sides().select(*KEY), KEY).select(*KEY, "date", "close", "is_train", *FEATURES)
+        return _stored(rows.groupBy(*KEY).applyInPandas(predict_one, PREDICTION_SCHEMA), os.path.join(self.results, "linear"))
 
     def scores(self, predictions: DataFrame | None = None) -> DataFrame:
         """Row counts, r2 and rmse per instrument, of its saved model or of the given predictions."""

@@ -9,11 +9,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from epimarket.operators.boosting import TreeSettings, grow_trees, predict_trees
 from epimarket.operators.daily import FEATURES
+from epimarket.operators.linear import fit_elastic_net
 from epimarket.plans import models as M
 from epimarket.plans.context import Job
 
@@ -69,6 +70,25 @@ def test_trees_fit_as_well_as_the_library(spark):
         assert np.mean((guess[own] - y[own]) ** 2) < 1.2 * library
 
 
+def test_linear_fit_is_the_library_fit(spark, planted_tables):
+    """Same model once both have run to the end; all instruments take a fixed number of Spark jobs."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 4)) * [1, 50, 3, 0] + [0, 9, 0, 7]
+    y = 4 * x[:, 0] - 0.3 * x[:, 1] + 0.01 * x[:, 2] + rng.normal(size=200)
+    table = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(spark.createDataFrame(
+        [(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, d double, close double"))
+    library = LinearRegression(labelCol="close", maxIter=500, tol=1e-12, regParam=0.2, elasticNetParam=0.9).fit(table)
+    slopes, intercept = fit_elastic_net(x, y, 0.2, 0.9, 500, 1e-12)
+    assert np.allclose(slopes, library.coefficients.toArray(), atol=1e-5) and abs(intercept - library.intercept) < 1e-4
+    assert slopes[2] == slopes[3] == 0
+    spark.sparkContext.setJobGroup("linear", "")
+    try:
+        M.fit_linear_price_model(spark, "")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("linear")) < 25
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_first_split_is_the_best_one():
     rng = np.random.default_rng(1)
     for _ in range(30):
