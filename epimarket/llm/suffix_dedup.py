@@ -28,6 +28,16 @@ _MIX = np.random.default_rng(9).integers(1, 2**63, 3, dtype=np.uint64) | np.uint
 ANCHOR_FIELDS = {"starts": "array<long>", "counts": "array<int>", "grams": "array<long>", "pieces": "array<long>"}
 
 
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
+
+
+def _hashed_grams(words: np.ndarray) -> np.ndarray:
+    hashed = (words[:-8] * _MIX[0]) ^ ((words[8:] * _MIX[1]) >> np.uint64(17)) ^ (words[8:] << np.uint64(1))
+    return (hashed ^ (hashed >> np.uint64(29))) * _MIX[2]
+
+
 def text_anchors(text: str | None, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """ANCHOR_FIELDS of a text: its strings of ``length`` bytes, grouped by the smallest gram in them.
 
@@ -38,9 +48,7 @@ def text_anchors(text: str | None, length: int) -> tuple[np.ndarray, np.ndarray,
     step = (1 << _PIECE_BITS) - length
     for begin in range(0, len(raw) - length + 1, step):
         part = np.frombuffer(raw, np.uint8, min(step + length - 1, len(raw) - begin), begin)
-        words = np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).copy()
-        hashed = (words[:-8] * _MIX[0]) ^ ((words[8:] * _MIX[1]) >> np.uint64(17)) ^ (words[8:] << np.uint64(1))
-        hashed = (hashed ^ (hashed >> np.uint64(29))) * _MIX[2]
+        hashed = _hashed_grams(_words(part))
         # The low bits hold the place, so the leftmost of equal grams is the smallest.
         low = np.uint64((1 << _PIECE_BITS) - 1)
         keys = (hashed & ~low) | np.arange(len(hashed), dtype=np.uint64)
@@ -135,12 +143,39 @@ def maximal_repeats(pieces: list[bytes], length: int) -> Iterator[tuple[int, np.
                 stack.append([depth, start, mixed, byte])
 
 
+def may_share(pieces: list[bytes], grams: list[int], length: int) -> np.ndarray:
+    """Numbers of the pieces that can have a string of ``length`` bytes in common with another.
+
+    Such a string has its gram at the same place in both pieces, and reaches
+    half of the other bytes to one side of it at least. So a piece whose
+    bytes there, on either side, are no other's is left out.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    ends, data = np.cumsum(sizes), np.frombuffer(b"".join(pieces), np.uint8)
+    words, of = _words(data), np.repeat(np.arange(len(pieces)), sizes)
+    own = np.array(grams, np.int64).view(np.uint64)
+    found = np.flatnonzero(_hashed_grams(words) == own[of[:len(words) - 8]])
+    found = found[found + GRAM <= ends[of[found]]]
+    found = found[np.diff(of[found], prepend=-1) > 0]  # the first one is the smallest of every string
+    half, kept = (length - GRAM) // 2, np.zeros(len(pieces), bool)
+    for low, high in ((-half, GRAM), (0, GRAM + half)):
+        at = found[(found + low >= (ends - sizes)[of[found]]) & (found + high <= ends[of[found]])]
+        key = own[of[at]]
+        for offset in [*range(low, high - 8, 8), high - 8]:
+            key = (key ^ words[at + offset]) * _MIX[0]
+            key ^= key >> np.uint64(31)
+        _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+        kept[of[at[count[group] > 1]]] = True
+    return np.flatnonzero(kept)
+
+
 def later_repeats(length: int, block_bytes: int):
     """Function over rows sorted by ``gram``: byte ranges of each document that an earlier place has too."""
-    def cut(pieces: list[bytes], docs: list[int], starts: list[int]) -> pa.RecordBatch:
-        docs_at, starts_at = np.array(docs, np.int64), np.array(starts, np.int64)
+    def cut(pieces: list[bytes], docs: list[int], starts: list[int], grams: list[int]) -> pa.RecordBatch:
+        kept = may_share(pieces, grams, length)
+        docs_at, starts_at = np.array(docs, np.int64)[kept], np.array(starts, np.int64)[kept]
         found = [np.zeros((3, 0), np.int64)]
-        for size, of, offset in maximal_repeats(pieces, length):
+        for size, of, offset in maximal_repeats([pieces[i] for i in kept], length) if len(kept) else ():
             doc, start = docs_at[of], starts_at[of] + offset
             first = np.lexsort((start, doc))[0]
             later = (doc != doc[first]) | (start != start[first])
@@ -163,7 +198,7 @@ def later_repeats(length: int, block_bytes: int):
                     yield cut(*zip(*rows))
                     size, rows = 0, []
                 gram, size = own, size + len(piece)
-                rows.append((piece, doc, start))
+                rows.append((piece, doc, start, own))
         if rows:
             yield cut(*zip(*rows))
 
@@ -183,7 +218,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100, block_bytes: int = 1 <<
                .select("doc_id", F.inline(F.arrays_zip("a.starts", "a.counts", "a.grams", "a.pieces")))
                .toDF("doc_id", "start", "count", "gram", "piece"))
     place = F.struct("doc_id", "start")
-    often = anchors.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a < b").select("gram")
+    often = anchors.groupBy("gram").count().filter("count > 1").select("gram")
     repeated = anchors.join(often, "gram").checkpoint()
     pieces = repeated.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "count")).alias("home"),
                                            F.min("gram").alias("gram"))

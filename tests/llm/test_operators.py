@@ -263,3 +263,20 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     for r in toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels)).collect():
         assert r.predicted == int(r.doc_id % 4 == 0)
         assert not r.predicted or "zorgface" in r.worst_sentence
+
+
+def test_only_pieces_that_may_share_text_are_sorted():
+    """Pieces with one gram in common are left out of the suffix array, those with a whole string in common stay."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(40)]
+    texts += [rng.choice("xyz") * 30 + t[100:250] + "".join(rng.choices("abcdefgh ", k=90)) for t in texts[:20]]
+    pieces = {}
+    for text in texts:
+        for start, count, gram, _ in zip(*(a.tolist() for a in suffix_dedup.text_anchors(text, 100))):
+            pieces[text[start:start + count + 99].encode()] = gram
+            pieces.setdefault(b"#" * 84 + text[start:start + count + 99].encode()[count - 1:count + 15], gram)
+    own = list(pieces)
+    kept = set(suffix_dedup.may_share(own, list(pieces.values()), 100).tolist())
+    strings = [{(p[i:i + 100]) for i in range(len(p) - 99)} for p in own]
+    sharing = {i for i, a in enumerate(strings) for j, b in enumerate(strings) if i != j and a & b}
+    assert sharing and sharing <= kept and len(kept) < len(own) / 2
