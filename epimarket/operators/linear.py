@@ -42,7 +42,8 @@ def _minimize(a: np.ndarray, b: np.ndarray, penalty: float, max_iter: int, toler
     slope, value, full = at(w)
     past: list[tuple[np.ndarray, np.ndarray]] = []
     values, first = [np.inf], value
-    for turn in range(max_iter):
+    turn, failed = 0, False
+    while turn < max_iter:
         if np.linalg.norm(full) <= max(tolerance * abs(value), 1e-8):
             break
         way = _direction(full, past)
@@ -57,12 +58,13 @@ def _minimize(a: np.ndarray, b: np.ndarray, penalty: float, max_iter: int, toler
             _, reached, rise = at(step(size))
             return reached, rise @ way
 
-        size = _step_size(along, value, 0.5 / np.linalg.norm(slope) if turn == 0 else 1.0, 0.1 if turn == 0 else 0.5)
+        size = _step_size(along, value, 0.05 / np.linalg.norm(slope) if turn == 0 else 1.0, 0.1 if turn == 0 else 0.5)
         if size is None:
-            if not past:
+            if failed:
                 break
-            past = []
+            past, failed = [], True
             continue
+        turn += 1
         old_w, old_slope, w = w, slope, step(size)
         slope, value, full = at(w)
         past = [*past, (w - old_w, slope - old_slope)][-_MEMORY:]
@@ -101,4 +103,4 @@ def _step_size(along: Callable[[float], tuple[float, float]], start: float, size
             return size
         if not 1e-10 < size < 1e10:
             return None
-    return size
+    return None
