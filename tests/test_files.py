@@ -100,3 +100,21 @@ def test_lines_sharing_a_country_are_differenced_first(spark, scratch):
                   if r.country == "Avalon")
     assert [r[1] for r in rows] == [6, 9, 10, 14]
     assert [r[2] for r in rows] == [6, 3, 3, 4]
+
+
+def test_only_files_with_broken_lines_are_read_by_one_task(spark, scratch):
+    # Made-up lines; the odd place of the second file runs over a line break.
+    places, parts = ["province", "country", "lat", "lon"], {}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for odd in ('Borea, "East"', 'Borea,\n"East"'):
+            path = os.path.join(scratch, f"{len(parts)}.csv")
+            rows = [["North", f"Avalon {i}", 0, 0, i, i + 1] for i in range(500)] + [["", odd, 0, 0, 2, 3]]
+            with open(path, "w", newline="") as fh:
+                csv.writer(fh).writerows([["a", "b", "c", "d", 1, 2], *rows])
+            df = scan_count_csv(spark, path, places, "2020-01-22", multi_line=True)
+            parts[odd] = df.rdd.getNumPartitions()
+            assert {(r.country, r.d_2020_01_22, r.d_2020_01_23) for r in df.collect()} == {(r[1], r[4], r[5]) for r in rows}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [n > 1 for n in parts.values()] == [True, False]
