@@ -160,8 +160,9 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
 @F.arrow_udf(LongType())
 def id_checksum(ids: pa.Array) -> pa.Array:
     """Unsigned crc32 of each array of ids as little-endian unsigned 32-bit integers."""
-    values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
-    return pa.array([crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+    # Signed and unsigned ids have the same bytes, so they are summed where they lie.
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
 def digest_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -163,6 +166,16 @@ def test_tokens_match_the_tokenizer_library(spark, docs, rows, tmp_path):
     assert token_files.read_tokens(spark, path, [7]).count() == 1
 
 
+def test_checksums_are_taken_without_a_copy_of_the_ids():
+    ids = pa.array([np.arange(i, i + 1000, dtype=np.int32) for i in range(1000)], pa.list_(pa.int32()))
+    tracemalloc.start()
+    sums = token_files.id_checksum.func(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.to_pylist() == [crc32(np.arange(i, i + 1000, dtype="<u4").tobytes()) for i in range(1000)]
+    assert peak < ids.nbytes / 4
+
+
 def test_chunks_match_the_tokenizer_library_on_odd_letters():
     spec = pair_bpe.read_vocabulary(None, "word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
