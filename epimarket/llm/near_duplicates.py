@@ -27,14 +27,6 @@ _MIX = np.random.default_rng(5).integers(1, 2**63, 16, dtype=np.uint64) | np.uin
 PRINT_FIELDS = {"n_shingles": "long", "set_id": "binary", "bands": "array<long>"}
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 @dataclass(frozen=True)
 class NearDuplicates:
     """Shingle length, link threshold (percent of the union) and signature layout.
@@ -50,10 +42,13 @@ class NearDuplicates:
     block_docs: int = 1024
     block_shingles: int = 1 << 21
 
-    def shingles(self, text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
-        """Sorted distinct 64-bit hashes of the shingles; a shorter text is one shingle, one without words none."""
+    def shingles(self, text: str | None) -> np.ndarray:
+        """Sorted distinct 64-bit hashes of the shingles; a shorter text is one shingle, one without words none.
+
+        Hashing a word again costs less than finding it among those seen before, so none are kept.
+        """
         words = (text or "").encode("utf-8", "replace").lower().split()
-        codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         size = min(self.shingle_words, len(codes))
         if not size:
             return codes
@@ -66,12 +61,12 @@ class NearDuplicates:
 
     def printer(self):
         """The function from a text to its PRINT_FIELDS."""
-        bins, hashes = self.bands * self.rows, _WordHashes()
+        bins = self.bands * self.rows
         borrow = np.random.default_rng(11).integers(0, bins, (4096, bins))
         factors = np.random.default_rng(12).integers(1, 2**63, (self.bands, self.rows), dtype=np.uint64) | np.uint64(1)
 
         def fingerprint(text: str | None) -> tuple[int, bytes | None, list[int]]:
-            found = self.shingles(text, hashes)
+            found = self.shingles(text)
             if not len(found):
                 return 0, None, []
             # The hashes are sorted and bins follow their order: the first of each bin is its minimum.
@@ -127,7 +122,7 @@ class NearDuplicates:
 
     def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links within each group of consecutive rows with equal ``job``; at most one per row."""
-        hashes, job, ids, sets = _WordHashes(), None, [], []
+        job, ids, sets = None, [], []
 
         def links() -> pa.RecordBatch:
             first = self.group_links(sets) if len(sets) > 1 else np.arange(len(sets))
@@ -141,7 +136,7 @@ class NearDuplicates:
                         yield links()
                     job, ids, sets = own.as_py(), [], []
                 ids.append(doc.as_py())
-                sets.append(self.shingles(text.as_py(), hashes))
+                sets.append(self.shingles(text.as_py()))
         if len(ids) > 1:
             yield links()
 

@@ -151,6 +151,18 @@ def test_near_duplicates_match_brute_force(docs, rows):
         assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), top[r.doc_id]) for r in found)
 
 
+def test_fingerprints_keep_no_words():
+    """What a task holds does not grow with the number of different words in its texts."""
+    fingerprint = near_duplicates.NearDuplicates().printer()
+    fingerprint("first")
+    tracemalloc.start()
+    for n in range(20):
+        fingerprint(" ".join(f"w{n}x{i}" for i in range(5000)))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def test_tokens_match_the_tokenizer_library(spark, docs, rows, tmp_path):
     texts = {doc: text or "" for doc, text, *_ in rows}
     library = Tokenizer.from_str(pair_bpe.read_vocabulary(None, "byte_bpe_50k.json"))
